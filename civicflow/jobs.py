@@ -395,3 +395,130 @@ def check_duplicate_victims(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return qa.quality_gate(i.production(), i.current)
+
+
+def incident_row_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Current incidents breaking a validation rule, with the rules named.
+    Failing rows are also written to ``quarantine_dir`` (a fresh folder under
+    the shared directory by default)."""
+    from civicflow.operators import validation as vd
+    from civicflow.session import run_dir
+
+    i = Inputs(spark, base_dir)
+    keys = ue.state_code_keys(i.state_codes)
+    vd.quarantine_split(i.current, keys, quarantine_dir or run_dir(spark, "quarantine"))
+    return vd.incident_row_validation(i.current, keys)
+
+
+# ---------------------------------------------------------------- history
+
+def incident_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.incident_versions(Inputs(spark, base_dir).shootings)
+
+
+def incident_report_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.incident_report_lag(Inputs(spark, base_dir).shootings)
+
+
+def possible_duplicate_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.possible_duplicate_incidents(Inputs(spark, base_dir).current)
+
+
+def distinct_victims_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.distinct_victims_approx(Inputs(spark, base_dir).current)
+
+
+def victim_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.victim_age_quantiles(Inputs(spark, base_dir).incidents)
+
+
+def unemployment_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.unemployment_history(Inputs(spark, base_dir).responses)
+
+
+def unemployment_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.unemployment_change(hs.unemployment_history(Inputs(spark, base_dir).responses))
+
+
+def unemployment_fetch_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import history as hs
+
+    return hs.unemployment_fetch_report(Inputs(spark, base_dir).responses)
+
+
+# ---------------------------------------------------------------- statistics
+
+def unemployment_incident_correlation(spark: SparkSession, base_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    from civicflow.operators import stats as st
+
+    return st.unemployment_incident_correlation(county_profile(spark, base_dir, year))
+
+
+def county_incident_model(spark: SparkSession, base_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    from civicflow.operators import stats as st
+
+    return st.county_incident_model(county_profile(spark, base_dir, year))
+
+
+def agency_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from civicflow.operators import graph as gr
+
+    i = Inputs(spark, base_dir)
+    return gr.agency_clusters(i.agencies_raw, i.bridge)
+
+
+# ---------------------------------------------------------------- loads and exports
+
+def stage_load(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    from civicflow.plans import loads
+
+    return loads.stage_load(spark, base_dir, target_dir)
+
+
+def production_load(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    from civicflow.plans import loads
+
+    return loads.production_load(spark, base_dir, target_dir)
+
+
+def static_table_refresh(
+    spark: SparkSession, base_dir: str, target_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    from civicflow.plans import loads
+
+    return loads.static_table_refresh(spark, base_dir, target_dir, force)
+
+
+def incidents_partitioned_export(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    from civicflow.plans import export
+    from civicflow.session import run_dir
+
+    return export.incidents_partitioned_export(
+        spark, Inputs(spark, base_dir).incidents, target_dir or run_dir(spark, "export")
+    )
+
+
+def incidents_current_upsert(
+    spark: SparkSession, base_dir: str, table_dir: str | None = None, weeks_per_step: int | None = None
+) -> DataFrame:
+    """Applies the weekly deliveries, by id, to a persistent current table."""
+    from civicflow.plans import upsert
+    from civicflow.session import run_dir
+
+    return upsert.apply_deliveries(
+        spark, Inputs(spark, base_dir).shootings, table_dir or run_dir(spark, "current"), weeks_per_step
+    )

@@ -22,6 +22,12 @@ from civicflow.functions.text import county_stripped, float32_round1, plain_int,
 LEAF_DIMENSIONS = ("race", "sex", "min_age", "max_age")
 
 
+def date_of(df: DataFrame, c: str = "date"):
+    """The column itself when it is already a date (stage tables), else the
+    strict parse of its text (raw deliveries)."""
+    return F.col(c) if dict(df.dtypes).get(c) == "date" else strict_date(c)
+
+
 def conform_incidents(current: DataFrame) -> DataFrame:
     """Production incidents from the current raw incidents (one row per id).
 
@@ -34,7 +40,7 @@ def conform_incidents(current: DataFrame) -> DataFrame:
     return current.select(
         F.col("id").cast("bigint").alias("id"),
         "name",
-        strict_date("date").alias("date"),
+        date_of(current).alias("date"),
         F.coalesce(F.col("armed_with"), F.lit("unknown")).alias("armed_with"),
         F.col("age").cast("int").alias("age"),
         gender_production("gender").alias("gender"),
@@ -131,7 +137,7 @@ def incidents_normalized(current: DataFrame) -> DataFrame:
     return current.select(
         F.col("id").cast("bigint").alias("id"),
         "name",
-        strict_date("date").alias("date"),
+        date_of(current).alias("date"),
         F.col("armed_with").alias("armed"),
         "age",
         "gender",
