@@ -22,7 +22,9 @@ from civicflow.operators.incidents import latest_per_key, typed_incidents
 from civicflow.sources.files import path_exists, remove_own_folder, table_exists
 from civicflow.tables import INCIDENT_STAGE_SCHEMA
 
-DEFAULT_BUCKETS = 64
+# Buckets of the id hash; each merge rewrites the buckets it touches, so
+# size them to a few hundred MB each at the table's expected size.
+DEFAULT_BUCKETS = 16
 STORED_SCHEMA = T.StructType([*INCIDENT_STAGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
 COUNT_SCHEMA = T.StructType(
     [
@@ -73,7 +75,7 @@ def merge_changes(
     table_dir = table_dir.rstrip("/")
     latest = latest_per_key(changes, ["id"], [F.col("loaded_at").desc()]).withColumn("bucket", _bucket(buckets))
     work = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
-    latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/changes")
+    latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/changes")
     changed = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/changes")
     touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
     if not touched:
@@ -84,7 +86,7 @@ def merge_changes(
     merged = latest_per_key(
         existing.unionByName(changed.select(*existing.columns)), ["id"], [F.col("loaded_at").desc()]
     )
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/merged")
+    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/merged")
     (
         spark.read.schema(STORED_SCHEMA).parquet(f"{work}/merged")
         .write.mode("overwrite")
@@ -106,7 +108,7 @@ def _refresh_counts(spark: SparkSession, table_dir: str, touched: list[int], buc
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
     work = f"{table_dir}/_counts-{uuid.uuid4().hex[:12]}"
-    counts.write.mode("overwrite").partitionBy("bucket").parquet(work)
+    counts.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(work)
     (
         spark.read.schema(COUNT_SCHEMA).parquet(work)
         .write.mode("overwrite")

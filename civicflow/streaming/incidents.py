@@ -42,7 +42,7 @@ def run_current_upsert_stream(
     cols = [f.name for f in schema.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(spark, typed_incidents(batch.select(*[c for c in cols if c != "delivery"])), table_dir, buckets)
+        merge_changes(spark, typed_incidents(batch.select(*cols)), table_dir, buckets)
 
     query = (
         feed_stream(spark, landing_dir, schema, max_files_per_trigger)
@@ -82,7 +82,7 @@ def weekly_counts_query(feed: DataFrame, delay: str = "28 days") -> DataFrame:
     """Streaming weekly incident counts per state by incident date.
 
     Only first versions count (``dropDuplicates`` on id keeps the first
-    delivery of each incident).  Event time is the UTC midnight of the
+    delivery of each incident, before rows without a valid date drop).  Event time is the UTC midnight of the
     valid incident date; weeks are tumbling seven-day windows starting on
     Monday.  The watermark trails the latest event seen in earlier triggers
     by ``delay``; rows whose week ended on or before it are dropped.
@@ -90,8 +90,8 @@ def weekly_counts_query(feed: DataFrame, delay: str = "28 days") -> DataFrame:
     event = F.timestamp_seconds(F.unix_date(strict_date("date")).cast("bigint") * F.lit(86400))
     return (
         feed.select("id", "state", event.alias("event_time"))
-        .filter(F.col("event_time").isNotNull())
         .dropDuplicates(["id"])
+        .filter(F.col("event_time").isNotNull())
         .withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "7 days", "7 days", "4 days").alias("w"), "state")
         .agg(F.count(F.lit(1)).alias("incidents"))
@@ -146,3 +146,104 @@ def weekly_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
     updates = spark.read.schema(WEEKLY_SCHEMA).parquet(result_dir)
     return latest_per_key(updates, ["state", "week_start"], [F.col("batch_id").desc()]).drop("batch_id")
 
+
+
+# ---------------------------------------------------------------- catch-up mode
+#
+# Replaying years of deliveries one trigger each is slow, so the catch-up
+# job applies the same rule to many deliveries per trigger: the watermark of
+# each delivery is computed from the latest counted event of all earlier
+# deliveries (earlier triggers via the stored maxima, earlier deliveries of
+# the same trigger via a running maximum).  Its state lives in tables
+# partitioned by batch id; a replayed batch overwrites its own partitions and
+# reads only those of earlier batches, so replays change nothing.
+
+SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("batch_id", T.LongType())])
+FIRST_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("day", T.IntegerType()),
+    ]
+)
+MAX_SCHEMA = T.StructType([T.StructField("max_day", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+DELTA_SCHEMA = WEEKLY_SCHEMA
+
+
+def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
+
+
+def weekly_counts_batch(
+    spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, delay_days: int = 28
+) -> None:
+    """Applies one micro-batch of deliveries to the catch-up state.
+
+    The batch is read once: its first versions are written to the batch's
+    ``seen`` partition, and everything else is derived from that copy.
+    """
+    from pyspark.sql import Window
+
+    state_dir = state_dir.rstrip("/")
+    day = F.unix_date(strict_date("date"))
+    rows = batch.select("id", "state", "loaded_at", day.alias("day"))
+    first = latest_per_key(rows, ["id"], [F.col("loaded_at").asc()])
+    seen = _earlier(spark, f"{state_dir}/seen", SEEN_SCHEMA, batch_id).select("id")
+    seen_path = f"{state_dir}/seen/batch_id={batch_id}"
+    first.join(seen, "id", "left_anti").write.mode("overwrite").parquet(seen_path)
+    fresh = spark.read.schema(FIRST_SCHEMA).parquet(seen_path).filter(F.col("day").isNotNull())
+
+    prior = _earlier(spark, f"{state_dir}/max", MAX_SCHEMA, batch_id).agg(F.max("max_day")).first()[0]
+    per_delivery = fresh.groupBy("loaded_at").agg(F.max("day").alias("dmax"))
+    before = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = per_delivery.withColumn("m", F.max("dmax").over(before))
+    if prior is not None:
+        marks = marks.withColumn("m", F.greatest(F.coalesce("m", F.lit(prior)), F.lit(prior)))
+    marks = marks.select("loaded_at", (F.col("m") - delay_days).alias("watermark"), "dmax")
+    week = F.col("day") - (F.dayofweek(F.date_from_unix_date("day")) + 5) % 7
+    kept = fresh.join(marks.drop("dmax"), "loaded_at").filter(
+        F.col("watermark").isNull() | (week + 7 > F.col("watermark"))
+    )
+    deltas = kept.groupBy("state", F.date_from_unix_date(week).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    deltas.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/deltas/batch_id={batch_id}")
+    marks.agg(F.max("dmax").cast("int").alias("max_day")).write.mode("overwrite").parquet(
+        f"{state_dir}/max/batch_id={batch_id}"
+    )
+
+
+def run_weekly_counts_catchup(
+    spark: SparkSession,
+    landing_dir: str,
+    schema: T.StructType,
+    state_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    delay_days: int = 28,
+) -> DataFrame:
+    """Consumes the landed deliveries available now with the catch-up rule
+    and returns the weekly counts."""
+    query = (
+        feed_stream(spark, landing_dir, schema, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda b, i: weekly_counts_batch(spark, b, i, state_dir, delay_days))
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return weekly_catchup_result(spark, state_dir)
+
+
+def weekly_catchup_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    path = f"{state_dir.rstrip('/')}/deltas"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id")
+    return (
+        spark.read.schema(DELTA_SCHEMA).parquet(path)
+        .groupBy("state", "week_start")
+        .agg(F.sum("incidents").alias("incidents"))
+    )
