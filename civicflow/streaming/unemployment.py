@@ -22,7 +22,9 @@ from civicflow.sources.files import path_exists, remove_own_folder
 from civicflow.sources.unemployment import good_responses, parsed_county_list, state_code_keys
 from civicflow.tables import RESPONSE_SCHEMA, UNEMPLOYMENT_API_FIELDS, UNEMPLOYMENT_STAGE_COLUMNS
 
-ORDER = [F.col("fetched_at").desc(), F.col("response_id").desc()]
+def _newest_first():
+    return [F.col("fetched_at").desc(), F.col("response_id").desc()]
+
 STORED_RESPONSES = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("p", T.StringType())])
 
 
@@ -37,7 +39,7 @@ def _staged_rows(latest: DataFrame) -> DataFrame:
 def merge_responses(spark: SparkSession, batch: DataFrame, keys: DataFrame, table_dir: str) -> None:
     table_dir = table_dir.rstrip("/")
     good = good_responses(batch).join(keys, "state_code", "left_semi")
-    newest = latest_per_key(good, ["state_code"], ORDER)
+    newest = latest_per_key(good, ["state_code"], _newest_first())
     work = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
     newest.write.mode("overwrite").parquet(f"{work}/new")
     new = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{work}/new")
@@ -47,7 +49,7 @@ def merge_responses(spark: SparkSession, batch: DataFrame, keys: DataFrame, tabl
             spark.read.schema(STORED_RESPONSES).parquet(latest_path).drop("p")
             .join(new.select("state_code"), "state_code", "left_semi")
         )
-        merged = latest_per_key(old.unionByName(new), ["state_code"], ORDER)
+        merged = latest_per_key(old.unionByName(new), ["state_code"], _newest_first())
     else:
         merged = new
     merged.write.mode("overwrite").parquet(f"{work}/merged")
