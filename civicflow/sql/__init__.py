@@ -20,4 +20,4 @@ def _load() -> dict[str, str]:
     return out
 
 
-ORACLE_SQL: dict[str, str] = _load()
+RESULT_SQL: dict[str, str] = _load()

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from civicflow import jobs
-from civicflow.sql import ORACLE_SQL
+from civicflow.sql import RESULT_SQL
 from civicflow.tables import RAW_TABLES
 from tests.compare import assert_same_rows, duck_views
 
@@ -24,7 +24,7 @@ def _folder(data_dir: str, name: str) -> str:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 def test_job_matches_sql(spark, data_dir, name, folder):
     base = _folder(data_dir, folder)
     if not os.path.isdir(base):
@@ -32,6 +32,6 @@ def test_job_matches_sql(spark, data_dir, name, folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     duck_views(con, base, RAW_TABLES)
-    expected = con.execute(ORACLE_SQL[name]).fetchdf()
+    expected = con.execute(RESULT_SQL[name]).fetchdf()
     actual = getattr(jobs, name)(spark, base).toPandas()
     assert_same_rows(actual, expected, f"{name}@{folder}")
