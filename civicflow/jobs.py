@@ -522,3 +522,9 @@ def incidents_current_upsert(
     return upsert.apply_deliveries(
         spark, Inputs(spark, base_dir).shootings, table_dir or run_dir(spark, "current"), weeks_per_step
     )
+
+
+def race_rate_by_state(spark: SparkSession, base_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Incidents per 100,000 residents by state and race (census crosswalk)."""
+    i = Inputs(spark, base_dir)
+    return rp.race_rate_by_state(i.current, i.census, i.cities_raw, year)

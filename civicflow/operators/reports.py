@@ -316,3 +316,55 @@ def county_coverage_report(cities: DataFrame, demographics: DataFrame, unemploym
         F.max(F.col("s") == 2).alias("in_census"),
         F.max(F.col("s") == 3).alias("in_unemployment"),
     )
+
+
+# Incident race labels and the census race label each one is compared with.
+# Census race groups overlap (Hispanic or Latino people are also counted in
+# a race group), so the rates are indicative, not a partition.
+RACE_CROSSWALK = (
+    ("White", "WHITE", "prefix"),
+    ("Black", "BLACK", "prefix"),
+    ("Asian", "ASIAN", "prefix"),
+    ("Native", "AMERICAN INDIAN", "prefix"),
+    ("Hispanic", "HISPANIC OR LATINO", "exact"),
+)
+
+
+def census_crosswalk_label(c: str = "race"):
+    """Incident race label matching a census race text, NULL when none."""
+    col = F.col(c)
+    expr = None
+    for label, text, how in RACE_CROSSWALK:
+        cond = col.startswith(text) if how == "prefix" else col == text
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
+def race_rate_by_state(
+    current: DataFrame, census: DataFrame, cities: DataFrame, year: str = "2010"
+) -> DataFrame:
+    """Incidents per 100,000 residents by state and race, comparing each
+    production incident race label with its census counterpart (leaf rows of
+    one census year).  Labels without a census counterpart (Other, Not
+    Documented) are left out; states without census rows drop."""
+    from civicflow.functions.recode import incident_race_single
+    from civicflow.operators.conform import leaf_rows
+
+    pop = (
+        leaf_rows(census)
+        .filter(F.col("year") == year)
+        .select("state_name", census_crosswalk_label().alias("race"), plain_int("population").alias("p"))
+        .filter(F.col("race").isNotNull())
+        .groupBy("state_name", "race")
+        .agg(F.sum("p").alias("population"))
+        .join(state_lookup(cities), "state_name")
+        .groupBy("state_id", "race")
+        .agg(F.sum("population").alias("population"))
+    )
+    inc = current.groupBy(F.col("state").alias("state_id"), incident_race_single("race").alias("race")).agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    out = pop.join(inc, ["state_id", "race"], "left").withColumn(
+        "incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint")
+    )
+    return out.select("state_id", "race", "incidents", "population", _per_100k().alias("per_100k"))
