@@ -33,12 +33,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has column ``id``; ``edges`` has ``src, dst`` (both
     directions).  Each round takes the minimum label over a node and its
-    neighbours, then jumps each label to its own label's label.
+    neighbours, then jumps each label to its own label's label.  Labels
+    only decrease, so an unchanged label sum means a fixed point.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     edges = edges.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+    total = labels.agg(F.sum("label")).first()[0]
     for _ in range(max_rounds):
         via = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
@@ -48,13 +50,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = m.join(hop, "label", "left").select(
             "id", F.least("label", F.coalesce("label2", "label")).alias("label")
         )
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = jumped.checkpoint()
+        new_total = labels.agg(F.sum("label")).first()[0]
+        if new_total == total:
             return labels
+        total = new_total
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
