@@ -55,3 +55,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def json_records_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """JSON records (one object per line).  Without a schema the reader
+    infers one in an extra pass; field names match case-sensitively."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def register_views(spark: SparkSession, frames: dict[str, DataFrame]) -> list[str]:
+    """Registers DataFrames as session temp views so SQL users can query them
+    by name; a later call with the same name rebinds the view."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+    return sorted(frames)

@@ -212,3 +212,16 @@ def test_csv_scans_round_trip(spark, data_dir, scratch):
     inferred = files.csv_scan_inferred(spark, f"{scratch}/cities")
     types = dict(inferred.dtypes)
     assert types["lat"] == "double" and types["city"] == "string"
+
+
+def test_json_records_and_views(spark, scratch):
+    # Made-up county records in the service's field spelling.
+    recs = spark.createDataFrame(
+        [("1", "Elm County", "04"), ("2", "Oak Parish", "04")], "AreaID string, AreaName string, AreaType string"
+    )
+    recs.write.json(f"{scratch}/recs")
+    back = files.json_records_scan(spark, f"{scratch}/recs")
+    assert sorted(r["AreaName"] for r in back.collect()) == ["Elm County", "Oak Parish"]
+    files.register_views(spark, {"county_records": back})
+    got = spark.sql("SELECT count(*) AS n FROM county_records WHERE AreaName LIKE '% County'").first()["n"]
+    assert got == 1
