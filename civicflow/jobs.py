@@ -35,9 +35,14 @@ class Inputs:
     current incidents twice plans one lineage for both.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, current_table: str | None = None):
+        """``current_table`` names a maintained current-incidents table
+        (see ``civicflow.plans.upsert``); when given, current incidents are
+        read from it instead of being picked from all deliveries, which
+        saves a full shuffle of the incident feed per job."""
         self.spark = spark
         self.base_dir = base_dir
+        self.current_table = current_table
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
@@ -48,6 +53,10 @@ class Inputs:
 
     @cached_property
     def current(self) -> DataFrame:
+        if self.current_table is not None:
+            from civicflow.plans.upsert import read_current_raw
+
+            return read_current_raw(self.spark, self.current_table)
         return current_incidents(self.shootings)
 
     @cached_property

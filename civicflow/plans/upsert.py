@@ -18,14 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.operators.incidents import latest_per_key, typed_incidents
+from civicflow.functions.text import strict_date
+from civicflow.operators.incidents import latest_per_key
 from civicflow.sources.files import path_exists, remove_own_folder, table_exists
 from civicflow.tables import INCIDENT_STAGE_SCHEMA
 
 # Buckets of the id hash; each merge rewrites the buckets it touches, so
 # size them to a few hundred MB each at the table's expected size.
 DEFAULT_BUCKETS = 16
-STORED_SCHEMA = T.StructType([*INCIDENT_STAGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+# Stored rows keep the delivered date text next to the parsed date, so the
+# table can stand in for the raw current incidents (date checks read text).
+STORED_SCHEMA = T.StructType(
+    [
+        *INCIDENT_STAGE_SCHEMA.fields,
+        T.StructField("date_text", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("state", T.StringType()),
@@ -44,13 +53,25 @@ def rows_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/rows"
 
 
-def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current incidents as stored, without the bucket column."""
-    schema = STORED_SCHEMA
+def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
     path = rows_path(table_dir)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], INCIDENT_STAGE_SCHEMA)
-    return spark.read.schema(schema).parquet(path).drop("bucket")
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return spark.read.schema(STORED_SCHEMA).parquet(path)
+
+
+def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current incidents with typed columns (date parsed)."""
+    return _stored(spark, table_dir).select(*[f.name for f in INCIDENT_STAGE_SCHEMA.fields])
+
+
+def read_current_raw(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current incidents in the delivered layout (date as text), ready
+    for every operator that takes current incidents, without the shuffle of
+    picking the latest version per id."""
+    cols = [F.col("date_text").alias("date") if f.name == "date" else F.col(f.name)
+            for f in INCIDENT_STAGE_SCHEMA.fields]
+    return _stored(spark, table_dir).select(*cols)
 
 
 def last_applied(spark: SparkSession, table_dir: str):
@@ -67,13 +88,27 @@ def _record_progress(spark: SparkSession, table_dir: str, loaded_at) -> None:
     spark.createDataFrame([(loaded_at,)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def _to_stored(rows: DataFrame, buckets: int) -> DataFrame:
+    """Incident rows in the stored layout: typed, date text kept, bucketed."""
+    if dict(rows.dtypes).get("date") == "date":
+        parsed, text = F.col("date"), F.date_format("date", "yyyy-MM-dd")
+    else:
+        parsed, text = strict_date("date"), F.col("date")
+    cols = [
+        parsed.alias("date") if f.name == "date" else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in INCIDENT_STAGE_SCHEMA.fields
+    ]
+    return rows.select(*cols, text.alias("date_text")).withColumn("bucket", _bucket(buckets))
+
+
 def merge_changes(
     spark: SparkSession, changes: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS
 ) -> list[int]:
-    """Merges typed incident rows into the table and returns the touched
-    buckets.  An older or equal delivery never replaces a newer version."""
+    """Merges incident rows (as delivered, or typed) into the table and
+    returns the touched buckets.  An older or equal delivery never replaces
+    a newer version."""
     table_dir = table_dir.rstrip("/")
-    latest = latest_per_key(changes, ["id"], [F.col("loaded_at").desc()]).withColumn("bucket", _bucket(buckets))
+    latest = latest_per_key(_to_stored(changes, buckets), ["id"], [F.col("loaded_at").desc()])
     work = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
     latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/changes")
     changed = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/changes")
@@ -81,8 +116,7 @@ def merge_changes(
     if not touched:
         remove_own_folder(spark, work)
         return []
-    existing = read_current_table(spark, table_dir).withColumn("bucket", _bucket(buckets))
-    existing = existing.filter(F.col("bucket").isin(touched))
+    existing = _stored(spark, table_dir).filter(F.col("bucket").isin(touched))
     merged = latest_per_key(
         existing.unionByName(changed.select(*existing.columns)), ["id"], [F.col("loaded_at").desc()]
     )
@@ -101,7 +135,7 @@ def merge_changes(
 
 def _refresh_counts(spark: SparkSession, table_dir: str, touched: list[int], buckets: int) -> None:
     """Recomputes per-bucket state counts of the touched buckets only."""
-    rows = read_current_table(spark, table_dir).withColumn("bucket", _bucket(buckets))
+    rows = _stored(spark, table_dir)
     counts = (
         rows.filter(F.col("bucket").isin(touched))
         .groupBy("bucket", "state")
@@ -147,13 +181,13 @@ def apply_deliveries(
     if weeks_per_step is None:
         top = pending.agg(F.max("loaded_at")).first()[0]
         if top is not None:
-            merge_changes(spark, typed_incidents(pending), table_dir, buckets)
+            merge_changes(spark, pending, table_dir, buckets)
             _record_progress(spark, table_dir, top)
     else:
         loads = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").collect()]
         for i in range(0, len(loads), weeks_per_step):
             step = loads[i : i + weeks_per_step]
             part = pending.filter(F.col("loaded_at").isin(step))
-            merge_changes(spark, typed_incidents(part), table_dir, buckets)
+            merge_changes(spark, part, table_dir, buckets)
             _record_progress(spark, table_dir, step[-1])
     return read_current_table(spark, table_dir)

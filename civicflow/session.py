@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,12 +41,3 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared directory for one run of a job."""
     return shared_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strips a ``file:`` scheme so Python code can touch a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path) if not path.startswith("/") else path

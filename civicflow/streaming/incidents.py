@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date, utc_date
-from civicflow.operators.incidents import latest_per_key, typed_incidents
+from civicflow.operators.incidents import latest_per_key
 from civicflow.plans.upsert import DEFAULT_BUCKETS, merge_changes, read_current_table, state_counts
 from civicflow.sources.files import path_exists
 
@@ -42,7 +42,7 @@ def run_current_upsert_stream(
     cols = [f.name for f in schema.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(spark, typed_incidents(batch.select(*cols)), table_dir, buckets)
+        merge_changes(spark, batch.select(*cols), table_dir, buckets)
 
     query = (
         feed_stream(spark, landing_dir, schema, max_files_per_trigger)

@@ -94,3 +94,19 @@ def test_upsert_resumes_after_recorded_progress(spark, scratch):
     out = upsert.apply_deliveries(spark, raw, scratch).collect()
     assert [(r["id"], r["race"]) for r in out] == [(1, "B")]
     assert upsert.last_applied(spark, scratch) == b.WEEK2
+
+
+def test_maintained_table_stands_in_for_current_incidents(spark, data_dir, scratch):
+    from civicflow.operators import quality as qa
+    from civicflow.operators import reports as rp
+
+    base = os.path.join(data_dir, "odd")
+    upsert.apply_deliveries(spark, spark.read.parquet(f"{base}/shootings.parquet"), scratch)
+    fresh, kept = jobs.Inputs(spark, base), jobs.Inputs(spark, base, current_table=scratch)
+    assert_same_rows(kept.current.toPandas(), fresh.current.toPandas(), "current")
+    assert_same_rows(
+        rp.incident_rollup(kept.incidents).toPandas(), rp.incident_rollup(fresh.incidents).toPandas(), "rollup"
+    )
+    assert_same_rows(
+        qa.check_date_format(kept.current).toPandas(), qa.check_date_format(fresh.current).toPandas(), "dates"
+    )
