@@ -537,3 +537,9 @@ def race_rate_by_state(spark: SparkSession, base_dir: str, year: str = DEFAULT_Y
     """Incidents per 100,000 residents by state and race (census crosswalk)."""
     i = Inputs(spark, base_dir)
     return rp.race_rate_by_state(i.current, i.census, i.cities_raw, year)
+
+
+def agency_state_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident-agency links that cross state lines."""
+    i = Inputs(spark, base_dir)
+    return rp.agency_state_mismatch(i.current, i.agencies_raw)

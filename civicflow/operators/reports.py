@@ -368,3 +368,27 @@ def race_rate_by_state(
         "incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint")
     )
     return out.select("state_id", "race", "incidents", "population", _per_100k().alias("per_100k"))
+
+
+def agency_state_mismatch(current: DataFrame, agencies: DataFrame) -> DataFrame:
+    """Links between a current incident and a listed agency of another state
+    (state codes compared exactly; incidents without a state are left out).
+    Federal and state agencies explain some; the rest are integration
+    errors in the agency lists."""
+    from civicflow.functions.text import DIGITS_PATTERN
+
+    items = current.filter(F.col("state").isNotNull()).select(
+        F.col("id").alias("incident_id"),
+        F.col("state").alias("incident_state"),
+        F.explode(F.split(F.col("agency_ids"), ";")).alias("item"),
+    )
+    refs = (
+        items.select("incident_id", "incident_state", F.trim("item").alias("ref"))
+        .filter(F.col("ref").rlike(DIGITS_PATTERN))
+        .select("incident_id", "incident_state", F.col("ref").try_cast("bigint").alias("agency_id"))
+        .distinct()
+    )
+    ag = agencies.select(F.col("id").alias("agency_id"), F.col("state").alias("agency_state"), F.col("type").alias("agency_type"))
+    return refs.join(ag, "agency_id").filter(F.col("incident_state") != F.col("agency_state")).select(
+        "incident_id", "incident_state", "agency_id", "agency_state", "agency_type"
+    )
