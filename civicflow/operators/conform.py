@@ -28,7 +28,7 @@ def date_of(df: DataFrame, c: str = "date"):
     return F.col(c) if dict(df.dtypes).get(c) == "date" else strict_date(c)
 
 
-def conform_incidents(current: DataFrame) -> DataFrame:
+def conform_incidents(current: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Production incidents from the current raw incidents (one row per id).
 
     Fills: NULL ``armed_with`` becomes ``unknown`` and NULL ``flee`` ``N/A``.
@@ -36,6 +36,7 @@ def conform_incidents(current: DataFrame) -> DataFrame:
     included, becomes ``Female``.  Race: single-letter codes to labels,
     anything else ``Not Documented``.  ``state`` is renamed ``state_id``;
     coordinates, location precision, race source and load time are dropped.
+    ``keep`` names extra input columns to carry along unchanged.
     """
     return current.select(
         F.col("id").cast("bigint").alias("id"),
@@ -53,6 +54,7 @@ def conform_incidents(current: DataFrame) -> DataFrame:
         F.coalesce(F.col("flee"), F.lit("N/A")).alias("flee"),
         "body_camera",
         "agency_ids",
+        *keep,
     )
 
 
