@@ -28,20 +28,22 @@ def star_edges(bridge: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, label`` with label the smallest node id of the id's component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src, dst`` (both
     directions).  Each round takes the minimum label over a node and its
     neighbours, then jumps each label to its own label's label.  Labels
-    only decrease, so an unchanged label sum means a fixed point.
+    only decrease, so an unchanged label sum means a fixed point, which a
+    graph of any diameter reaches.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     edges = edges.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    total = labels.agg(F.sum("label")).first()[0]
-    for _ in range(max_rounds):
+    label_sum = F.sum(F.col("label").cast("decimal(38,0)"))
+    total = labels.agg(label_sum).first()[0]
+    while True:
         via = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
         )
@@ -51,11 +53,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "id", F.least("label", F.coalesce("label2", "label")).alias("label")
         )
         labels = jumped.checkpoint()
-        new_total = labels.agg(F.sum("label")).first()[0]
+        new_total = labels.agg(label_sum).first()[0]
         if new_total == total:
             return labels
         total = new_total
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def agency_clusters(agencies: DataFrame, bridge: DataFrame) -> DataFrame:
