@@ -70,6 +70,14 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Values of the polynomial before each byte.  The hash of the range from
+    ``a`` to ``b`` is the difference of two, times the inverse power of ``a``."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(len(data) + 1)[0][:-1], out=sums[1:])
+    return sums
+
+
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; ranges are sorted and disjoint."""
     out = np.empty(len(starts), np.uint64)
@@ -77,9 +85,8 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     while lo < len(starts):
         hi = max(lo + 1, int(np.searchsorted(ends, starts[lo] + SLICE_BYTES, "right")))
         base = starts[lo]
-        up, down = powers(int(ends[hi - 1] - base) + 1)
-        sums = np.zeros(len(up), np.uint64)
-        np.cumsum(_BYTE_VALUES[data[base : ends[hi - 1]]] * up[:-1], out=sums[1:])
+        sums = prefix_sums(data[base : ends[hi - 1]])
+        down = powers(len(sums))[1]
         a, b = starts[lo:hi] - base, ends[lo:hi] - base
         out[lo:hi] = mix((sums[b] - sums[a]) * down[a])
         lo = hi

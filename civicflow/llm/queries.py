@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm import benchmark_leaks, near_duplicates, personal_data, pieces, quality, shards, token_files, web_archive
+from civicflow.llm.repeated_passages import remove_repeated_passages
 from civicflow.session import run_dir
 
 
@@ -78,6 +79,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 200 bytes, and a digest
+    of the rest."""
+    left = remove_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures of each document and whether it is kept."""
     return quality.add_quality(read(spark, folder, "documents").select("doc_id", "text", "lang"), tokenizer_file("piece_bpe_32k.model")).drop("text", "lang")
