@@ -67,7 +67,7 @@ def bag_minhash(texts: np.ndarray, keys: np.ndarray, counts: np.ndarray, n_texts
     low = np.where(cell, 2.0 ** (cell - 1), 0.0)
     height = np.where(cell, low, 1.0)
     text, weight, time = texts[which], counts[which], np.zeros(len(which))
-    state = mix(keys[which] + cell.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    state = mix(keys[which] ^ mix(cell.astype(np.uint64) + np.uint64(1)))
     while len(state):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
         time = time - np.log1p(-(state >> np.uint64(11)).astype(np.float64) * 2.0**-53) / height

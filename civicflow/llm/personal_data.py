@@ -26,7 +26,7 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ACCOUNT = re.compile(r"(?:\s*(?:no\.?|number|nr\.?))?[\s:#]{0,3}([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,19})")
-LOGIN = re.compile(r"[^\s/:@]{1,256}:[^\s/@]{1,256}@[^\s/@]{1,256}")
+LOGIN = re.compile(r"[^\s/:@]{1,256}:[^\s/@]{1,256}@[\w.-]{0,255}\w")
 STREET = re.compile(r"[0-9]{1,5}\x20(?:[A-Z][a-z'-]{1,20}\x20){1,3}$")
 CUES = {
     "account": ("account", "Account", "ACCOUNT", "IBAN", "iban", "Konto", "konto", "cuenta", "Cuenta", "compte", "Compte"),

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from civicflow.llm.blocks import Slice, Words, add_text_columns, byte_table, find_words, hash_ranges, mix, per_text, windows
-from civicflow.llm.pieces import PieceCodec
 
 WORD_BYTES = ~byte_table((0x20, 0x20), (0x09, 0x0D))
 LINE_BYTES = ~byte_table((0x0A, 0x0A))
@@ -111,7 +110,10 @@ def add_quality(docs: DataFrame, model_file: str, bands: dict[str, Band] | None
     language = next((c for c in docs.columns if c.lower() == lang.lower()), None)
 
     def setup():
-        codec = PieceCodec(model_file)
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=model_file)
+        first_byte = model.piece_to_id("<0x00>")
 
         def measure(part: Slice) -> dict:
             words = find_words(part.data, part.offsets, WORD_BYTES)
@@ -121,8 +123,8 @@ def add_quality(docs: DataFrame, model_file: str, bands: dict[str, Band] | None
             in_words = per_text(((part.data & 0xC0) != 0x80) & WORD_BYTES[part.data], part.offsets)
             repeats = repeated_words(hashes, words)
             failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n_words)
-            ids = codec.encode(part.texts.to_pylist())
-            made = np.array([token_measures(x, int(n), codec.bytes_from) for x, n in zip(ids, chars)]).reshape(-1, 3)
+            ids = [np.array(model.encode(t), np.int32) for t in part.texts.to_pylist()]
+            made = np.array([token_measures(x, int(n), first_byte) for x, n in zip(ids, chars)]).reshape(-1, 3)
             langs = part.batch.column(language).to_pylist() if language else [None] * len(part)
             limits = [bands.get(x, default) for x in langs]
             good = [b.min_chars <= c <= b.max_chars and s <= b.max_bytes and e >= b.min_entropy for b, (c, s, e) in zip(limits, made.tolist())]
