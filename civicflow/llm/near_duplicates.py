@@ -30,6 +30,7 @@ WORD_BYTES = byte_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
+STAR_TESTS = 20
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -142,9 +143,10 @@ def near_duplicate_classes(
 
     Documents with equal shingles are joined before anything else, so large
     groups of copies cost one row.  In each bucket of a band, all members are
-    compared with the smallest one; then those not in its class, if any, with
-    the members of other classes, so a bucket of copies never makes all pairs
-    and no link is lost.  Texts without words are alone in their class.  Rows
+    compared with one of them, again with another one while that joins many
+    classes, and at last the members outside the bucket's largest class with
+    those of all other classes.  So a bucket of near copies never makes all
+    pairs, and no link between classes is lost.  Texts without words are alone in their class.  Rows
     that share an id are one document; a null id has a null class.
     """
     spark = docs.sparkSession
@@ -174,22 +176,36 @@ def near_duplicate_classes(
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
         return connected_components(both.select(F.col("src").alias("id")), both)
 
-    tested = members.filter("node > first").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
-    links = linked(tested, "links")
-    labels = components(links)
-    named = members.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    heads = named.filter("node = first").select("bucket", F.col("label").alias("head"))
-    outside = named.join(heads, "bucket").filter("label != head").select("bucket", F.col("node").alias("x"), F.col("label").alias("x_label"))
-    rest = (
-        outside.join(named.filter("node != first"), "bucket")
-        .filter("label != x_label")
-        .select(F.least("x", "node").alias("src"), F.greatest("x", "node").alias("dst"))
-        .distinct()
-        .join(tested, ["src", "dst"], "left_anti")
-    )
-    more = linked(rest, "more_links")
-    if not more.isEmpty():
-        labels = components(links.unionByName(more))
+    def named(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Members with their class so far, and those outside the class that
+        most members of their bucket are in."""
+        inside = members.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+        counts = inside.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+        heads = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("head"), F.sum("n").alias("members"))
+        return inside, inside.join(heads, "bucket").filter("label != head")
+
+    pairs = members.filter("node > first").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
+    links, before, number, last = linked(pairs, "links-0"), None, 0, False
+    while True:
+        labels = components(links)
+        if last:
+            break
+        inside, outside = named(labels)
+        left = outside.agg(F.count(F.lit(1)).alias("n"), F.sum("members").alias("tests")).first()
+        if not left["n"]:
+            break
+        number += 1
+        # Another star per bucket joins most of those left, as long as it
+        # makes headway; then each one left is compared with all other classes.
+        last = left["tests"] <= STAR_TESTS * left["n"] or (before is not None and left["n"] > 0.7 * before)
+        before = left["n"]
+        if last:
+            one = outside.select("bucket", F.col("node").alias("one"), F.col("label").alias("one_label"))
+        else:
+            order = F.xxhash64("node", "bucket", F.lit(number))
+            one = inside.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), order).alias("one")).select("bucket", F.col("one.node").alias("one"), F.col("one.label").alias("one_label"))
+        pairs = inside.join(one, "bucket").filter("label != one_label").select(F.least("one", "node").alias("src"), F.greatest("one", "node").alias("dst")).distinct()
+        links = links.unionByName(linked(pairs, f"links-{number}"))
     nodes = groups.select("print", "node").join(labels.withColumnRenamed("id", "node"), "node", "left")
     classes = signed.select("id", "print").join(nodes, "print", "left").select(F.col("id").alias("doc_id"), F.coalesce("label", "node", "id").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
