@@ -16,6 +16,7 @@ lacks become byte pieces.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from civicflow.llm.blocks import Slice, add_text_columns
 from civicflow.llm.word_cache import WordCache
 
 MARK = "▁"
-CACHED_PAIRS = 1_000_000
+CACHED_PAIRS = 300_000
 
 
 class PieceCodec:
@@ -47,7 +48,12 @@ class PieceCodec:
         self.scores = {names[i]: model.get_score(i) for i in plain}
         if any(MARK in name.lstrip(MARK) for name in self.ids):
             raise ValueError("the model has pieces that reach across words")
-        self.longest = max(map(len, self.ids))
+        # Lengths of the pieces of three characters and more, by their last three.
+        sizes: dict[str, set[int]] = {}
+        for name in self.ids:
+            if len(name) > 2:
+                sizes.setdefault(name[-3:], set()).add(len(name))
+        self.sizes = {tail: (*sorted(x, reverse=True), 2, 1) for tail, x in sizes.items()}
         self.raw = [b""] * size
         for i in plain:
             self.raw[i] = names[i].replace(MARK, " ").encode()
@@ -80,16 +86,17 @@ class PieceCodec:
         """Ids of each word, as little-endian 32-bit integers."""
         out, before = {}, ""
         last = [(-1, 0)]  # per position: the piece that ends there, and its start; -1 for none or bytes
-        ids, longest, apart = self.ids, self.longest, self._stay_apart
+        ids, sizes, short, apart = self.ids, self.sizes, (2, 1), self._stay_apart
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = ids.get(word[start:end])
-                    if piece is not None and last[start] is not None:
+                for size in sizes.get(word[max(0, end - 3) : end], short):
+                    start = end - size
+                    piece = ids.get(word[start:end]) if start >= 0 else None
+                    if piece is not None:
                         left = last[start][0]
                         if left < 0 or apart(left, piece):
                             last.append((piece, start))
@@ -120,6 +127,12 @@ class PieceCodec:
         return (text[1:] if text[:1] == b" " else text).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def open_codec(model_file: str) -> PieceCodec:
+    """The codec of a model, kept with its words between the tasks of a worker."""
+    return PieceCodec(model_file)
+
+
 def id_lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else np.empty(0, np.int32)))
@@ -135,7 +148,7 @@ def add_pieces(docs: DataFrame, model_file: str, text: str = "text") -> DataFram
     """
 
     def setup():
-        codec = PieceCodec(model_file)
+        codec = open_codec(model_file)
 
         def measure(part: Slice) -> dict:
             texts = part.texts.to_pylist()

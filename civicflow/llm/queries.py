@@ -101,6 +101,6 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     lists each document's ids as read back."""
     vocabulary = tokenizer_file("word_bpe_49k.json")
     manifest = token_files.write_token_files(
-        read(spark, folder, "documents"), run_dir(spark, "tokens"), lambda: token_files.WordTokenizer(vocabulary).encode, end_id=2
+        read(spark, folder, "documents"), run_dir(spark, "tokens"), lambda: token_files.open_tokenizer(vocabulary).encode, end_id=2
     )
     return token_files.read_token_files(manifest)

@@ -17,6 +17,7 @@ import json
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -171,6 +172,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def open_tokenizer(path: str) -> WordTokenizer:
+    """A tokenizer, kept with its words between the tasks of a worker."""
+    return WordTokenizer(path)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, setup: Callable[[], Callable[[list[str]], list[bytes]]], end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
