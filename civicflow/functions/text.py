@@ -56,9 +56,10 @@ def float32_round1(c: ColumnOrName) -> Column:
     float precision, then widened to the double nearest that decimal.
 
     ``6.45`` is stored as a float slightly below 6.45, so it becomes 6.4;
-    ``2.25`` is exact in binary and becomes 2.3.  Non-numeric text is NULL.
+    ``2.25`` is exact in binary and becomes 2.3.  Non-numeric text is NULL, as
+    are infinities.
     """
-    return F.round(_col(c).try_cast("float"), 1).cast("decimal(9,1)").cast("double")
+    return F.round(_col(c).try_cast("float"), 1).try_cast("decimal(38,1)").cast("double")
 
 
 def county_stripped(c: ColumnOrName) -> Column:

@@ -19,7 +19,7 @@ from civicflow.operators import conform as cf
 from civicflow.operators import joins as jn
 from civicflow.operators import quality as qa
 from civicflow.operators import reports as rp
-from civicflow.operators.incidents import current_incidents, typed_incidents
+from civicflow.operators.incidents import current_incidents, current_incidents_of_state, typed_incidents
 from civicflow.sources import unemployment as ue
 from civicflow.tables import RAW_TABLES, read_table
 
@@ -210,7 +210,8 @@ def population_unemployment(
 def incident_context(spark: SparkSession, base_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
     """For one state: incidents with agency, county and unemployment."""
     i = Inputs(spark, base_dir)
-    return jn.incident_context(i.current, i.agencies_raw, i.cities_raw, i.staged_unemployment, state)
+    current = current_incidents_of_state(i.shootings, state)
+    return jn.incident_context(current, i.agencies_raw, i.cities_raw, i.staged_unemployment, state)
 
 
 # ---------------------------------------------------------------- aggregates

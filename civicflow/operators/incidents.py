@@ -47,6 +47,15 @@ def current_incidents(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw, ["id"], [F.col("loaded_at").desc()])
 
 
+def current_incidents_of_state(raw: DataFrame, state: str) -> DataFrame:
+    """Current incidents of one state.  Only ids with some version there are
+    looked at, so other states' deliveries drop out before the versions are
+    compared; an id that a later delivery moved elsewhere drops out after."""
+    here = F.col("state") == state
+    ids = raw.filter(here).select("id").distinct()
+    return current_incidents(raw.join(ids, "id", "left_semi")).filter(here)
+
+
 def current_typed_incidents(raw: DataFrame) -> DataFrame:
     """Current incidents with the strict date parse applied."""
     return typed_incidents(current_incidents(raw))

@@ -156,8 +156,8 @@ def incident_context(
     county's unemployment figures as delivered text.
 
     Every match is a row: a city name in two counties, repeated city rows or
-    repeated unemployment records repeat the incident.  The state filter is
-    applied to every input, so only one state's rows are shuffled.
+    repeated unemployment records repeat the incident.  ``current`` may hold
+    other states' incidents too.
     """
     inc = current.filter(F.col("state") == state).select(
         F.col("state").alias("state_id"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions.text import plain_int
+from civicflow.functions.text import DIGITS_PATTERN, plain_int
 from civicflow.operators.conform import state_lookup
 from civicflow.operators.joins import agency_refs
 
@@ -186,12 +186,13 @@ def orphan_agency_references(current: DataFrame, agencies: DataFrame) -> DataFra
     """Agency references in current incidents that are not plain integers or
     that name no known agency."""
     refs = agency_refs(current)
-    bad_text = refs.filter(F.col("agency_id").isNull()).select(
+    is_number = F.col("agency_ref").rlike(DIGITS_PATTERN)
+    bad_text = refs.filter(~is_number).select(
         "incident_id", "agency_ref", F.lit("not_an_integer").alias("reason")
     )
     known = agencies.select(F.col("id").alias("agency_id"))
     unknown = (
-        refs.filter(F.col("agency_id").isNotNull())
+        refs.filter(is_number)  # one too long for an id names no agency either
         .join(known, "agency_id", "left_anti")
         .select("incident_id", "agency_ref", F.lit("unknown_agency").alias("reason"))
     )
@@ -332,7 +333,7 @@ RACE_CROSSWALK = (
 
 def census_crosswalk_label(c: str = "race"):
     """Incident race label matching a census race text, NULL when none."""
-    col = F.col(c)
+    col = F.upper(c)
     expr = None
     for label, text, how in RACE_CROSSWALK:
         cond = col.startswith(text) if how == "prefix" else col == text
@@ -345,38 +346,42 @@ def race_rate_by_state(
 ) -> DataFrame:
     """Incidents per 100,000 residents by state and race, comparing each
     production incident race label with its census counterpart (leaf rows of
-    one census year).  Labels without a census counterpart (Other, Not
-    Documented) are left out; states without census rows drop."""
+    one census year, the open band of 85 and over included).  A group that
+    the census counts in only some of a state's counties has no population
+    and no rate there.  Labels without a census counterpart (Other, Not
+    Documented) are left out, and so are states without census rows."""
     from civicflow.functions.recode import incident_race_single
     from civicflow.operators.conform import leaf_rows
 
-    pop = (
-        leaf_rows(census)
+    leaves = (
+        leaf_rows(census, ("race", "sex", "min_age"))
         .filter(F.col("year") == year)
-        .select("state_name", census_crosswalk_label().alias("race"), plain_int("population").alias("p"))
-        .filter(F.col("race").isNotNull())
-        .groupBy("state_name", "race")
-        .agg(F.sum("p").alias("population"))
+        .select("state_name", "county_name", census_crosswalk_label().alias("race"), plain_int("population").alias("p"))
         .join(state_lookup(cities), "state_name")
-        .groupBy("state_id", "race")
-        .agg(F.sum("population").alias("population"))
     )
-    inc = current.groupBy(F.col("state").alias("state_id"), incident_race_single("race").alias("race")).agg(
-        F.count(F.lit(1)).alias("incidents")
+    counties = leaves.groupBy("state_id").agg(F.count_distinct("county_name").alias("all_counties"))
+    groups = leaves.filter(F.col("race").isNotNull()).groupBy("state_id", "race").agg(
+        F.sum("p").alias("p"), F.count_distinct("county_name").alias("counties")
     )
-    out = pop.join(inc, ["state_id", "race"], "left").withColumn(
-        "incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint")
+    inc = (
+        current.groupBy(F.col("state").alias("state_id"), incident_race_single("race").alias("race"))
+        .agg(F.count(F.lit(1)).alias("incidents"))
+        .filter(F.col("race").isin([label for label, _, _ in RACE_CROSSWALK]))
+    )
+    out = groups.join(inc, ["state_id", "race"], "full").join(counties, "state_id").withColumns(
+        {
+            "incidents": F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint"),
+            "population": F.when(F.col("counties") == F.col("all_counties"), F.col("p")),
+        }
     )
     return out.select("state_id", "race", "incidents", "population", _per_100k().alias("per_100k"))
 
 
 def agency_state_mismatch(current: DataFrame, agencies: DataFrame) -> DataFrame:
     """Links between a current incident and a listed agency of another state
-    (state codes compared exactly; incidents without a state are left out).
+    (letter case doesn't count; incidents without a state are left out).
     Federal and state agencies explain some; the rest are integration
     errors in the agency lists."""
-    from civicflow.functions.text import DIGITS_PATTERN
-
     items = current.filter(F.col("state").isNotNull()).select(
         F.col("id").alias("incident_id"),
         F.col("state").alias("incident_state"),
@@ -389,6 +394,6 @@ def agency_state_mismatch(current: DataFrame, agencies: DataFrame) -> DataFrame:
         .distinct()
     )
     ag = agencies.select(F.col("id").alias("agency_id"), F.col("state").alias("agency_state"), F.col("type").alias("agency_type"))
-    return refs.join(ag, "agency_id").filter(F.col("incident_state") != F.col("agency_state")).select(
+    return refs.join(ag, "agency_id").filter(F.upper("incident_state") != F.upper("agency_state")).select(
         "incident_id", "incident_state", "agency_id", "agency_state", "agency_type"
     )

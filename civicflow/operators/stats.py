@@ -12,16 +12,18 @@ from pyspark.sql import types as T
 def unemployment_incident_correlation(profile: DataFrame, min_counties: int = 3) -> DataFrame:
     """Per state, the Pearson correlation across counties between the
     unemployment rate and incidents per 100,000 residents.  NULL with fewer
-    than ``min_counties`` counties or zero variance."""
+    than ``min_counties`` counties or zero variance, which equal extremes
+    show exactly where a computed deviation may not."""
     rows = profile.filter(F.col("unemployment_rate").isNotNull() & F.col("per_100k").isNotNull())
     out = rows.groupBy("state_id").agg(
         F.count(F.lit(1)).alias("counties"),
-        F.corr("unemployment_rate", "per_100k").alias("r"),
-        F.stddev_pop("unemployment_rate").alias("s1"),
-        F.stddev_pop("per_100k").alias("s2"),
+        F.covar_pop("unemployment_rate", "per_100k").alias("together"),
+        (F.stddev_pop("unemployment_rate") * F.stddev_pop("per_100k")).alias("apart"),
+        (F.min("unemployment_rate") < F.max("unemployment_rate")).alias("rates_vary"),
+        (F.min("per_100k") < F.max("per_100k")).alias("incidents_vary"),
     )
-    ok = (F.col("counties") >= min_counties) & (F.col("s1") > 0) & (F.col("s2") > 0) & ~F.isnan("r")
-    return out.select("state_id", "counties", F.when(ok, F.col("r")).alias("correlation"))
+    ok = (F.col("counties") >= min_counties) & F.col("rates_vary") & F.col("incidents_vary")
+    return out.select("state_id", "counties", F.when(ok, F.try_divide("together", "apart")).alias("correlation"))
 
 
 MODEL_SCHEMA = T.StructType(
@@ -58,15 +60,15 @@ def county_incident_model(profile: DataFrame, per: float = 100000.0) -> DataFram
     intercept = coef = None
     if stats["rates"] >= 2 and stats["events"] > 0:
         data = VectorAssembler(inputCols=["rate"], outputCol="features").transform(rows)
-        glm = GeneralizedLinearRegression(
-            family="poisson",
-            link="log",
-            offsetCol="offset",
-            regParam=0.0,
-            maxIter=100,
-            tol=1e-12,
-        )
-        model = glm.fit(data)
+        steps = 25
+        while True:
+            glm = GeneralizedLinearRegression(
+                family="poisson", link="log", offsetCol="offset", regParam=0.0, maxIter=steps, tol=1e-12
+            )
+            model = glm.fit(data)
+            if model.summary.numIterations < steps:
+                break
+            steps *= 4
         intercept, coef = float(model.intercept), float(model.coefficients[0])
         if not (math.isfinite(intercept) and math.isfinite(coef)):
             intercept = coef = None

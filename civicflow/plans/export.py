@@ -12,19 +12,17 @@ PARTITION_COLUMNS = ("state_id", "year")
 
 
 def incidents_partitioned_export(
-    spark: SparkSession, incidents: DataFrame, target_dir: str, files_per_partition: int = 4
+    spark: SparkSession, incidents: DataFrame, target_dir: str
 ) -> DataFrame:
     """Writes production incidents partitioned by ``state_id`` and incident
     ``year`` (NULLs get their own partitions), replacing any previous
     export, and returns the row count of every written partition.
 
-    Rows are spread over up to ``files_per_partition`` writers per
-    partition by a hash of the id, so one large state is written by several
-    tasks and the folder layout is the same on every rerun.
+    Spark balances the writers by size: a large state's year is split over
+    several, and small ones share one.
     """
     out = incidents.withColumn("year", F.year("date"))
-    salt = F.pmod(F.xxhash64("id"), F.lit(files_per_partition))
-    out = out.repartition(F.col("state_id"), F.col("year"), salt)
+    out = out.hint("rebalance", *(F.col(c) for c in PARTITION_COLUMNS))
     write_table(out, target_dir, partition_by=list(PARTITION_COLUMNS))
     return read_export(spark, incidents.schema, target_dir).groupBy(*PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).alias("row_count")

@@ -8,4 +8,4 @@ WITH cur AS (
 )
 SELECT i.incident_id, i.incident_state, i.agency_id, a.state AS agency_state, a.type AS agency_type
 FROM items i JOIN agencies a ON a.id = i.agency_id
-WHERE i.incident_state <> a.state
+WHERE upper(i.incident_state) <> upper(a.state)

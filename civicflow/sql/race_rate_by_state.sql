@@ -1,27 +1,31 @@
 WITH cur AS (
   SELECT * FROM shootings
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) = 1
-), pop AS (
-  SELECT s.state_id, p.race, sum(p.population) AS population FROM (
-    SELECT state_name,
-           CASE WHEN starts_with(race, 'WHITE') THEN 'White' WHEN starts_with(race, 'BLACK') THEN 'Black'
-                WHEN starts_with(race, 'ASIAN') THEN 'Asian' WHEN starts_with(race, 'AMERICAN INDIAN') THEN 'Native'
-                WHEN race = 'HISPANIC OR LATINO' THEN 'Hispanic' END AS race,
-           sum(CASE WHEN regexp_full_match(population, '-?[0-9]+') THEN TRY_CAST(population AS INTEGER) END) AS population
-    FROM census_segments
-    WHERE year = '2010' AND race IS NOT NULL AND sex IS NOT NULL AND min_age IS NOT NULL AND max_age IS NOT NULL
-    GROUP BY 1, 2
-  ) p JOIN (SELECT DISTINCT state_name, state_id FROM us_cities) s ON s.state_name = p.state_name
-  WHERE p.race IS NOT NULL
-  GROUP BY 1, 2
+), leaves AS (
+  SELECT s.state_id, c.county_name, upper(c.race) AS race,
+         CASE WHEN regexp_full_match(population, '-?[0-9]+') THEN TRY_CAST(population AS INTEGER) END AS p
+  FROM census_segments c JOIN (SELECT DISTINCT state_name, state_id FROM us_cities) s ON s.state_name = c.state_name
+  WHERE year = '2010' AND race IS NOT NULL AND sex IS NOT NULL AND min_age IS NOT NULL
+), labelled AS (
+  SELECT state_id, county_name, p,
+         CASE WHEN starts_with(race, 'WHITE') THEN 'White' WHEN starts_with(race, 'BLACK') THEN 'Black'
+              WHEN starts_with(race, 'ASIAN') THEN 'Asian' WHEN starts_with(race, 'AMERICAN INDIAN') THEN 'Native'
+              WHEN race = 'HISPANIC OR LATINO' THEN 'Hispanic' END AS label
+  FROM leaves
+), census AS (
+  SELECT state_id, label, sum(p) AS p, count(DISTINCT county_name) AS counties
+  FROM labelled WHERE label IS NOT NULL GROUP BY 1, 2
 ), inc AS (
-  SELECT state AS state_id,
-         CASE race WHEN 'A' THEN 'Asian' WHEN 'B' THEN 'Black' WHEN 'N' THEN 'Native' WHEN 'H' THEN 'Hispanic'
-                   WHEN 'W' THEN 'White' WHEN 'O' THEN 'Other' ELSE 'Not Documented' END AS race,
-         count(*) AS incidents
-  FROM cur GROUP BY 1, 2
+  SELECT state AS state_id, label, count(*) AS incidents
+  FROM cur JOIN (VALUES ('A', 'Asian'), ('B', 'Black'), ('N', 'Native'), ('H', 'Hispanic'), ('W', 'White')) v(code, label)
+    ON code = race
+  GROUP BY 1, 2
+), covered AS (
+  SELECT state_id, label, coalesce(incidents, 0) AS incidents,
+         CAST(CASE WHEN counties = all_counties THEN p END AS BIGINT) AS population
+  FROM census FULL JOIN inc USING (state_id, label)
+  JOIN (SELECT state_id, count(DISTINCT county_name) AS all_counties FROM leaves GROUP BY 1) USING (state_id)
 )
-SELECT p.state_id, p.race, coalesce(i.incidents, 0) AS incidents, CAST(p.population AS BIGINT) AS population,
-       CASE WHEN p.population IS NULL OR p.population = 0 THEN NULL
-            ELSE coalesce(i.incidents, 0) * 100000.0 / p.population END AS per_100k
-FROM pop p LEFT JOIN inc i ON i.state_id = p.state_id AND i.race = p.race
+SELECT state_id, label AS race, incidents, population,
+       CASE WHEN population > 0 THEN incidents * 100000.0 / population END AS per_100k
+FROM covered
