@@ -14,6 +14,7 @@ order of the files and the number of tokens before each.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
@@ -32,6 +33,7 @@ from civicflow.llm.word_cache import WordCache
 MAGIC = b"TOKDAC01"
 BITS = 512
 FILE_TOKENS = 8 << 20
+CACHED_WORDS = 500_000
 MANIFEST = "part int, number int, path string, first_doc bigint, documents bigint, tokens bigint"
 
 
@@ -138,7 +140,11 @@ class WordTokenizer:
         letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self.one_case = all(ids(c) == ids(c.lower()) for c in [letters, *letters])
         self.whole = [t.content.lower().encode() for t in special.values()]
-        self.words = WordCache(self._encode_words)
+        # A mark after a letter starts a new word, if the tokenizer parts them too.
+        marks = [c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'"]
+        parted = self.one_case and all(ids(f"ab{c}d") == ids("ab") + ids(f"{c}d") for c in marks)
+        self.part = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])").sub if parted else lambda _, text: text
+        self.words = WordCache(self._encode_words, CACHED_WORDS)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -164,7 +170,7 @@ class WordTokenizer:
                 whole.append(i)
                 split.append([])
             else:
-                split.append((low if self.one_case else raw).split())
+                split.append(self.part(b" ", low if self.one_case else raw).split())
         known = self.words.covering(split)
         out = [b"".join(map(known.__getitem__, x)) for x in split]
         for i, ids in zip(whole, self._encode_whole([texts[i] for i in whole])):
