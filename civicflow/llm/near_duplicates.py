@@ -30,7 +30,6 @@ WORD_BYTES = byte_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
-STAR_TESTS = 20
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -91,27 +90,55 @@ def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
     return key.view(np.int64)
 
 
+def fingerprints(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One string per text that is equal for equal shingles; null without any."""
+    parts = [np.concatenate([keys[a:b], counts[a:b].astype(np.uint64)]) for a, b in zip(bounds, bounds[1:])]
+    halves = [(int(mix(x).sum()), int(mix(x ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum())) for x in parts]
+    return pa.array([f"{a:016x}{b:016x}" if len(x) else None for (a, b), x in zip(halves, parts)], pa.string())
+
+
 def signatures(docs: DataFrame, key: str, text: str, bands: int, rows: int) -> DataFrame:
-    """``id``, the fingerprint of the text's words, and its band hashes, which
-    are null for a text without words."""
+    """``id``, the fingerprint of the text's words, the number of its shingles
+    and its band hashes, which are null for a text without words."""
 
     def setup():
         def measure(part: Slice) -> dict:
             texts, keys, counts, n_words = shingles(part)
             made = band_keys(bag_minhash(texts, keys, counts, len(part), bands * rows), bands)
-            bounds = np.searchsorted(texts, np.arange(len(part) + 1))
-            prints = [np.concatenate([keys[a:b], counts[a:b].astype(np.uint64)]) for a, b in zip(bounds, bounds[1:])]
-            halves = [(int(mix(x).sum()), int(mix(x ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum())) for x in prints]
             ends = pa.array(np.arange(0, made.size + 1, bands, dtype=np.int32))
             return {
-                "print": pa.array([f"{a:016x}{b:016x}" if n else None for (a, b), n in zip(halves, n_words)], pa.string()),
+                "print": fingerprints(keys, counts, np.searchsorted(texts, np.arange(len(part) + 1))),
+                "weight": pa.array(np.bincount(texts, counts, len(part)).astype(np.int64)),
                 "bands": pa.ListArray.from_arrays(ends, pa.array(made.reshape(-1)), mask=pa.array(n_words == 0)),
             }
 
         return measure
 
     rows_ = docs.select(F.col(key).cast("long").alias("id"), F.lower(text).alias("text"))
-    return add_text_columns(rows_, "text", "print string, bands array<bigint>", setup, drop=("text",))
+    return add_text_columns(rows_, "text", "print string, weight bigint, bands array<bigint>", setup, drop=("text",))
+
+
+def lone_weights(texts: DataFrame) -> DataFrame:
+    """``print, lone``: how many shingles of a text no other text has.  Texts
+    with equal shingles count as one; those without lone shingles are left out."""
+
+    def setup():
+        def measure(part: Slice) -> dict:
+            found, keys, counts, _ = shingles(part)
+            bounds = np.searchsorted(found, np.arange(len(part) + 1))
+            ends = pa.array(bounds.astype(np.int32))
+            return {
+                "print": fingerprints(keys, counts, bounds),
+                "keys": pa.ListArray.from_arrays(ends, pa.array(keys.view(np.int64))),
+                "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int64))),
+            }
+
+        return measure
+
+    measured = add_text_columns(texts, "text", "print string, keys array<bigint>, counts array<bigint>", setup, drop=("text",))
+    each = measured.select("print", F.explode(F.arrays_zip("keys", "counts")).alias("s"))
+    owners = each.groupBy("s.keys").agg(F.min("print").alias("print"), F.max("print").alias("other"), F.min("s.counts").alias("n"))
+    return owners.filter("print = other").groupBy("print").agg(F.sum("n").alias("lone"))
 
 
 def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,17 +170,19 @@ def near_duplicate_classes(
 
     Documents with equal shingles are joined before anything else, so large
     groups of copies cost one row.  In each bucket of a band, all members are
-    compared with one of them, again with another one while that joins many
-    classes, and at last the members outside the bucket's largest class with
-    those of all other classes.  So a bucket of near copies never makes all
-    pairs, and no link between classes is lost.  Texts without words are alone in their class.  Rows
-    that share an id are one document; a null id has a null class.
+    compared with one of them, then with the one that has the fewest shingles
+    of its own, which joins most near copies.  At last the members outside the
+    bucket's largest class are compared with those of all other classes.
+    Shingles that no other text has bound the similarity from above, so pairs
+    that can't reach the limit are never made, and no link between classes is
+    lost.  Texts without words are alone in their class.  Rows that share an id
+    are one document; a null id has a null class.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     signatures(docs, key, text, bands, rows).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    groups = signed.filter("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
+    groups = signed.filter("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
     groups.select("node", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/buckets")
     members = spark.read.parquet(f"{folder}/buckets")
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").drop("last")
@@ -176,36 +205,44 @@ def near_duplicate_classes(
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
         return connected_components(both.select(F.col("src").alias("id")), both)
 
-    def named(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def named(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Members with their class so far, and those outside the class that
         most members of their bucket are in."""
         inside = members.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
         counts = inside.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-        heads = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("head"), F.sum("n").alias("members"))
-        return inside, inside.join(heads, "bucket").filter("label != head")
+        heads = counts.groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("head"))
+        return inside, inside.join(heads, "bucket").filter("label != head").drop("head")
+
+    def pairs_with(inside: DataFrame, others: DataFrame) -> DataFrame:
+        """Pairs of different classes that may reach the limit, each made in
+        the first bucket that its two texts share."""
+        ones = others.select("bucket", *(F.col(c).alias(f"one_{c}") for c in others.columns if c != "bucket"))
+        most = F.least("shared", "one_shared") * (1 + similarity) + 1e-6
+        wanted = (F.col("label") != F.col("one_label")) & (most >= similarity * (F.col("weight") + F.col("one_weight")))
+        pairs = inside.join(ones, "bucket").filter(wanted & ~F.arrays_overlap("earlier", "one_earlier"))
+        return pairs.select(F.least("one_node", "node").alias("src"), F.greatest("one_node", "node").alias("dst")).distinct()
 
     pairs = members.filter("node > first").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
-    links, before, number, last = linked(pairs, "links-0"), None, 0, False
-    while True:
-        labels = components(links)
-        if last:
-            break
-        inside, outside = named(labels)
-        left = outside.agg(F.count(F.lit(1)).alias("n"), F.sum("members").alias("tests")).first()
-        if not left["n"]:
-            break
-        number += 1
-        # Another star per bucket joins most of those left, as long as it
-        # makes headway; then each one left is compared with all other classes.
-        last = left["tests"] <= STAR_TESTS * left["n"] or (before is not None and left["n"] > 0.7 * before)
-        before = left["n"]
-        if last:
-            one = outside.select("bucket", F.col("node").alias("one"), F.col("label").alias("one_label"))
-        else:
-            order = F.xxhash64("node", "bucket", F.lit(number))
-            one = inside.groupBy("bucket").agg(F.min_by(F.struct("node", "label"), order).alias("one")).select("bucket", F.col("one.node").alias("one"), F.col("one.label").alias("one_label"))
-        pairs = inside.join(one, "bucket").filter("label != one_label").select(F.least("one", "node").alias("src"), F.greatest("one", "node").alias("dst")).distinct()
-        links = links.unionByName(linked(pairs, f"links-{number}"))
+    links = linked(pairs, "links-first")
+    labels = components(links)
+    named(members, labels)[1].select("bucket").distinct().write.parquet(f"{folder}/open")
+    still_open = members.join(spark.read.parquet(f"{folder}/open"), "bucket", "left_semi").select("bucket", "node")
+    nodes = still_open.select("node").distinct()
+    lone = lone_weights(texts.join(nodes, texts["id"] == nodes["node"], "left_semi").select("text"))
+    bounds = groups.join(nodes, "node", "left_semi").join(lone, "print", "left")
+    bounds = bounds.select("node", "bands", "weight", (F.col("weight") - F.coalesce("lone", F.lit(0))).alias("shared"))
+    place = F.array_position("bands", F.col("bucket")).cast("int")
+    still_open.join(bounds, "node").filter(place > 0).withColumn("earlier", F.slice("bands", F.lit(1), place - 1)).drop("bands").write.parquet(f"{folder}/bounds")
+    members = spark.read.parquet(f"{folder}/bounds")
+
+    inside, _ = named(members, labels)
+    share = F.struct(F.col("shared") / F.col("weight"), "node")
+    centres = inside.groupBy("bucket").agg(F.max_by(F.struct("node", "label", "weight", "shared"), share).alias("one")).select("bucket", "one.*")
+    # A centre is compared in each of its buckets, as it differs between them.
+    links = links.unionByName(linked(pairs_with(inside, centres.withColumn("earlier", F.array().cast("array<bigint>"))), "links-centre"))
+    labels = components(links)
+    inside, outside = named(members, labels)
+    labels = components(links.unionByName(linked(pairs_with(inside, outside), "links-rest")))
     nodes = groups.select("print", "node").join(labels.withColumnRenamed("id", "node"), "node", "left")
     classes = signed.select("id", "print").join(nodes, "print", "left").select(F.col("id").alias("doc_id"), F.coalesce("label", "node", "id").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
