@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.blocks import Slice, add_text_columns, byte_table, find_words, hash_ranges, mix, text_slices, windows
@@ -30,6 +30,7 @@ WORD_BYTES = byte_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
+CENTRES = 4
 
 
 def shingles(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -170,8 +171,8 @@ def near_duplicate_classes(
 
     Documents with equal shingles are joined before anything else, so large
     groups of copies cost one row.  In each bucket of a band, all members are
-    compared with one of them, then with the one that has the fewest shingles
-    of its own, which joins most near copies.  At last the members outside the
+    compared with one of them, then with the four that have the fewest shingles
+    of their own, which joins most near copies.  At last the members outside the
     bucket's largest class are compared with those of all other classes.
     Shingles that no other text has bound the similarity from above, so pairs
     that can't reach the limit are never made, and no link between classes is
@@ -205,6 +206,17 @@ def near_duplicate_classes(
         both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
         return connected_components(both.select(F.col("src").alias("id")), both)
 
+    def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+        """Labels after the links between classes have joined them."""
+        ends = links
+        for end in ("src", "dst"):
+            known = labels.select(F.col("id").alias(end), F.col("label").alias("class"))
+            ends = ends.join(known, end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
+        roots = components(ends.select("src", "dst").filter("src != dst").distinct())
+        every = labels.unionByName(roots.select("id", F.col("id").alias("label"))).distinct()
+        new = every.join(roots.select(F.col("id").alias("label"), F.col("label").alias("root")), "label", "left")
+        return new.select("id", F.coalesce("root", "label").alias("label")).checkpoint()
+
     def named(members: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Members with their class so far, and those outside the class that
         most members of their bucket are in."""
@@ -223,8 +235,7 @@ def near_duplicate_classes(
         return pairs.select(F.least("one_node", "node").alias("src"), F.greatest("one_node", "node").alias("dst")).distinct()
 
     pairs = members.filter("node > first").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
-    links = linked(pairs, "links-first")
-    labels = components(links)
+    labels = components(linked(pairs, "links-first"))
     named(members, labels)[1].select("bucket").distinct().write.parquet(f"{folder}/open")
     still_open = members.join(spark.read.parquet(f"{folder}/open"), "bucket", "left_semi").select("bucket", "node")
     nodes = still_open.select("node").distinct()
@@ -236,13 +247,13 @@ def near_duplicate_classes(
     members = spark.read.parquet(f"{folder}/bounds")
 
     inside, _ = named(members, labels)
-    share = F.struct(F.col("shared") / F.col("weight"), "node")
-    centres = inside.groupBy("bucket").agg(F.max_by(F.struct("node", "label", "weight", "shared"), share).alias("one")).select("bucket", "one.*")
-    # A centre is compared in each of its buckets, as it differs between them.
-    links = links.unionByName(linked(pairs_with(inside, centres.withColumn("earlier", F.array().cast("array<bigint>"))), "links-centre"))
-    labels = components(links)
+    ranked = Window.partitionBy("bucket").orderBy((F.col("shared") / F.col("weight")).desc(), "node")
+    centres = inside.withColumn("place", F.row_number().over(ranked)).filter(F.col("place") <= CENTRES).drop("place")
+    # A centre is compared in each of its buckets, as centres differ between them.
+    centres = centres.withColumn("earlier", F.array().cast("array<bigint>"))
+    labels = joined(labels, linked(pairs_with(inside, centres), "links-centres"))
     inside, outside = named(members, labels)
-    labels = components(links.unionByName(linked(pairs_with(inside, outside), "links-rest")))
+    labels = joined(labels, linked(pairs_with(inside, outside), "links-rest"))
     nodes = groups.select("print", "node").join(labels.withColumnRenamed("id", "node"), "node", "left")
     classes = signed.select("id", "print").join(nodes, "print", "left").select(F.col("id").alias("doc_id"), F.coalesce("label", "node", "id").alias("class_id"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))

@@ -57,6 +57,25 @@ def test_near_duplicates_equal_plain_comparison(documents):
     assert near_duplicate_classes(documents(texts).limit(0)).count() == 0
 
 
+def test_near_copies_on_both_sides_of_the_limit(documents):
+    rng = random.Random(8)
+    base = [rng.choice("abcdefghij") * rng.randint(1, 4) for _ in range(150)]
+    texts = []
+    for number in range(60):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 6)):
+            copy[place] = f"new{number}"
+        texts.append(" ".join(copy))
+    label = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if similarity(a, b) >= 0.8:
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    assert 1 < len(set(label)) < len(texts)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(texts)).collect()}
+    assert got == dict(enumerate(label))
+
+
 @pytest.mark.parametrize("array_bytes", [1 << 20, 2000])
 def test_repeated_passages_equal_plain_removal(documents, monkeypatch, array_bytes):
     monkeypatch.setattr(repeated_passages, "ARRAY_BYTES", array_bytes)
