@@ -1,18 +1,18 @@
 """The current-incidents table: weekly deliveries merged by id.
 
-Layout: ``<table_dir>/rows`` holds one row per incident id, partitioned by a
-hash bucket of the id; ``<table_dir>/progress`` records the last applied
-delivery.  A merge rewrites only the buckets its changes touch (dynamic
-partition overwrite), keeps per id the version with the latest
-``loaded_at``, and is idempotent: applying a delivery twice, or deliveries
-in any grouping of consecutive weeks, gives the same table.  Per-bucket
-state counts are refreshed with the touched buckets so a summary never
-needs a full scan.
+Each merge adds one small change set, ``<table_dir>/sets/<name>``, and then
+publishes a manifest that lists the sets in use and the last applied delivery.
+Sets are never changed, so a merge costs as much as its delivery, and a run
+that stops before it publishes leaves the table as it was.  Readers take per id
+the version with the latest ``loaded_at``; :func:`compact` gathers all sets in
+one.  Applying a delivery twice, or deliveries in any grouping of consecutive
+weeks, gives the same table.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,44 +20,33 @@ from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date
 from civicflow.operators.incidents import latest_per_key
-from civicflow.sources.files import path_exists, remove_own_folder, table_exists
+from civicflow.sources.versions import publish_manifest, read_manifest
 from civicflow.tables import INCIDENT_STAGE_SCHEMA
 
-# Buckets of the id hash; each merge rewrites the buckets it touches, so
-# size them to a few hundred MB each at the table's expected size.
-DEFAULT_BUCKETS = 16
 # Stored rows keep the delivered date text next to the parsed date, so the
 # table can stand in for the raw current incidents (date checks read text).
-STORED_SCHEMA = T.StructType(
-    [
-        *INCIDENT_STAGE_SCHEMA.fields,
-        T.StructField("date_text", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("state", T.StringType()),
-        T.StructField("incidents", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
-PROGRESS_SCHEMA = T.StructType([T.StructField("last_loaded_at", T.TimestampType())])
-
+STORED_SCHEMA = T.StructType([*INCIDENT_STAGE_SCHEMA.fields, T.StructField("date_text", T.StringType())])
 
-def _bucket(n: int):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(n)).cast("int")
 
-
-def rows_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/rows"
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["id"], [F.col("loaded_at").desc()])
 
 
 def _stored(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = rows_path(table_dir)
-    if not path_exists(spark, path):
+    """One row per id.  Only ids with changes are compared; the first set, by
+    far the largest once compacted, isn't shuffled while the changes are few."""
+    _, manifest = read_manifest(spark, table_dir)
+    paths = [f"{table_dir.rstrip('/')}/sets/{name}" for name in manifest.get("sets", [])]
+    if not paths:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    first = spark.read.schema(STORED_SCHEMA).parquet(paths[0])
+    if len(paths) == 1:
+        return first
+    changes = spark.read.schema(STORED_SCHEMA).parquet(*paths[1:])
+    changed = changes.select(F.col("id").alias("changed_id")).distinct()
+    same = F.col("id").eqNullSafe(F.col("changed_id"))
+    touched = first.join(changed, same, "left_semi").unionByName(changes)
+    return first.join(changed, same, "left_anti").unionByName(_newest(touched))
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -74,22 +63,14 @@ def read_current_raw(spark: SparkSession, table_dir: str) -> DataFrame:
     return _stored(spark, table_dir).select(*cols)
 
 
-def last_applied(spark: SparkSession, table_dir: str):
+def last_applied(spark: SparkSession, table_dir: str) -> datetime | None:
     """Load time of the last applied delivery, or None."""
-    path = f"{table_dir.rstrip('/')}/progress"
-    if not table_exists(spark, path):
-        return None
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("last_loaded_at")).first()
-    return row[0]
-
+    applied = read_manifest(spark, table_dir)[1].get("last_loaded_at")
+    return datetime.fromisoformat(applied) if applied else None
 
-def _record_progress(spark: SparkSession, table_dir: str, loaded_at) -> None:
-    path = f"{table_dir.rstrip('/')}/progress"
-    spark.createDataFrame([(loaded_at,)], PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
-
-def _to_stored(rows: DataFrame, buckets: int) -> DataFrame:
-    """Incident rows in the stored layout: typed, date text kept, bucketed."""
+def _to_stored(rows: DataFrame) -> DataFrame:
+    """Incident rows in the stored layout: typed, date text kept."""
     if dict(rows.dtypes).get("date") == "date":
         parsed, text = F.col("date"), F.date_format("date", "yyyy-MM-dd")
     else:
@@ -98,96 +79,54 @@ def _to_stored(rows: DataFrame, buckets: int) -> DataFrame:
         parsed.alias("date") if f.name == "date" else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in INCIDENT_STAGE_SCHEMA.fields
     ]
-    return rows.select(*cols, text.alias("date_text")).withColumn("bucket", _bucket(buckets))
-
-
-def merge_changes(
-    spark: SparkSession, changes: DataFrame, table_dir: str, buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
-    """Merges incident rows (as delivered, or typed) into the table and
-    returns the touched buckets.  An older or equal delivery never replaces
-    a newer version."""
-    table_dir = table_dir.rstrip("/")
-    latest = latest_per_key(_to_stored(changes, buckets), ["id"], [F.col("loaded_at").desc()])
-    work = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
-    latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/changes")
-    changed = spark.read.schema(STORED_SCHEMA).parquet(f"{work}/changes")
-    touched = sorted(r[0] for r in changed.select("bucket").distinct().collect())
-    if not touched:
-        remove_own_folder(spark, work)
-        return []
-    existing = _stored(spark, table_dir).filter(F.col("bucket").isin(touched))
-    merged = latest_per_key(
-        existing.unionByName(changed.select(*existing.columns)), ["id"], [F.col("loaded_at").desc()]
-    )
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{work}/merged")
-    (
-        spark.read.schema(STORED_SCHEMA).parquet(f"{work}/merged")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(rows_path(table_dir))
-    )
-    _refresh_counts(spark, table_dir, touched, buckets)
-    remove_own_folder(spark, work)
-    return touched
-
-
-def _refresh_counts(spark: SparkSession, table_dir: str, touched: list[int], buckets: int) -> None:
-    """Recomputes per-bucket state counts of the touched buckets only."""
-    rows = _stored(spark, table_dir)
-    counts = (
-        rows.filter(F.col("bucket").isin(touched))
-        .groupBy("bucket", "state")
-        .agg(F.count(F.lit(1)).alias("incidents"))
-    )
-    work = f"{table_dir}/_counts-{uuid.uuid4().hex[:12]}"
-    counts.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(work)
-    (
-        spark.read.schema(COUNT_SCHEMA).parquet(work)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(f"{table_dir}/state_counts")
-    )
-    remove_own_folder(spark, work)
+    return rows.select(*cols, text.alias("date_text"))
+
+
+def merge_changes(spark: SparkSession, changes: DataFrame, table_dir: str, applied: datetime | None = None) -> None:
+    """Adds incident rows (as delivered, or typed) to the table as one change
+    set.  An older delivery never replaces a newer version.  ``applied`` is
+    recorded as the last applied delivery."""
+    number, manifest = read_manifest(spark, table_dir)
+    name = uuid.uuid4().hex
+    _newest(_to_stored(changes)).write.parquet(f"{table_dir.rstrip('/')}/sets/{name}")
+    manifest["sets"] = [*manifest.get("sets", []), name]
+    if applied is not None:
+        manifest["last_loaded_at"] = applied.isoformat()
+    publish_manifest(spark, table_dir, number, manifest)
+
+
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Gathers all change sets in one.  The old sets stay on disk for readers
+    of earlier versions."""
+    number, manifest = read_manifest(spark, table_dir)
+    if len(manifest.get("sets", [])) < 2:
+        return
+    name = uuid.uuid4().hex
+    _stored(spark, table_dir).write.parquet(f"{table_dir.rstrip('/')}/sets/{name}")
+    publish_manifest(spark, table_dir, number, manifest | {"sets": [name]})
 
 
 def state_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current incidents per delivered state, from the per-bucket counts."""
-    path = f"{table_dir.rstrip('/')}/state_counts"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], COUNT_SCHEMA).drop("bucket")
-    return (
-        spark.read.schema(COUNT_SCHEMA).parquet(path)
-        .groupBy("state")
-        .agg(F.sum("incidents").alias("incidents"))
-    )
+    """Current incidents per delivered state."""
+    return _stored(spark, table_dir).groupBy("state").agg(F.count(F.lit(1)).alias("incidents"))
 
 
 def apply_deliveries(
-    spark: SparkSession,
-    raw: DataFrame,
-    table_dir: str,
-    weeks_per_step: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, raw: DataFrame, table_dir: str, weeks_per_step: int | None = None
 ) -> DataFrame:
     """Applies every delivery newer than the recorded progress, oldest
     first, ``weeks_per_step`` deliveries per merge (all pending at once when
-    None), recording progress after each merge.  A restart resumes after
-    the last recorded delivery; replaying one is harmless."""
+    None).  Rows and progress are published together, so a restart resumes
+    after the last recorded delivery; replaying one is harmless."""
     done = last_applied(spark, table_dir)
     pending = raw if done is None else raw.filter(F.col("loaded_at") > F.lit(done))
     if weeks_per_step is None:
         top = pending.agg(F.max("loaded_at")).first()[0]
         if top is not None:
-            merge_changes(spark, pending, table_dir, buckets)
-            _record_progress(spark, table_dir, top)
+            merge_changes(spark, pending, table_dir, top)
     else:
         loads = [r[0] for r in pending.select("loaded_at").distinct().orderBy("loaded_at").collect()]
         for i in range(0, len(loads), weeks_per_step):
             step = loads[i : i + weeks_per_step]
-            part = pending.filter(F.col("loaded_at").isin(step))
-            merge_changes(spark, part, table_dir, buckets)
-            _record_progress(spark, table_dir, step[-1])
+            merge_changes(spark, pending.filter(F.col("loaded_at").isin(step)), table_dir, step[-1])
     return read_current_table(spark, table_dir)

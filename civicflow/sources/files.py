@@ -26,20 +26,20 @@ def csv_scan_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     return reader.csv(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this library created earlier in the same run."""
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 

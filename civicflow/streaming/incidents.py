@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date, utc_date
 from civicflow.operators.incidents import latest_per_key
-from civicflow.plans.upsert import DEFAULT_BUCKETS, merge_changes, read_current_table, state_counts
+from civicflow.plans.upsert import merge_changes, read_current_table, state_counts
 from civicflow.sources.files import path_exists
 
 
@@ -34,15 +34,13 @@ def run_current_upsert_stream(
     table_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Consumes every landed delivery available now, merging each
-    micro-batch by id into the current-incidents table (and its per-bucket
-    state counts).  Call again to resume from the checkpoint."""
+    micro-batch by id into the current-incidents table.  Call again to resume from the checkpoint."""
     cols = [f.name for f in schema.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(spark, batch.select(*cols), table_dir, buckets)
+        merge_changes(spark, batch.select(*cols), table_dir)
 
     query = (
         feed_stream(spark, landing_dir, schema, max_files_per_trigger)
@@ -63,7 +61,7 @@ def incidents_stream_upsert(spark: SparkSession, landing_dir: str, schema: T.Str
 
 def incidents_stream_state_counts(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
                                   checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current incidents per delivered state, maintained per trigger."""
+    """Current incidents per delivered state after the landed feed."""
     run_current_upsert_stream(spark, landing_dir, schema, table_dir, checkpoint_dir, max_files_per_trigger)
     return state_counts(spark, table_dir)
 

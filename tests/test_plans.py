@@ -96,6 +96,29 @@ def test_upsert_resumes_after_recorded_progress(spark, scratch):
     assert upsert.last_applied(spark, scratch) == b.WEEK2
 
 
+def test_stopped_merge_changes_nothing_and_small_merges_keep_files(spark, scratch, monkeypatch):
+    raw = b.shootings(spark, [{"id": i, "race": "W", "loaded_at": b.WEEK1} for i in range(5)] + [{"id": 1, "race": "B", "loaded_at": b.WEEK2}])
+    upsert.apply_deliveries(spark, raw.filter(F.col("loaded_at") == b.WEEK1), scratch)
+    files = lambda: {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, fs in os.walk(f"{scratch}/sets") for f in fs}
+    before = files()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "publish_manifest", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.apply_deliveries(spark, raw, scratch)
+    assert {r["race"] for r in upsert.read_current_table(spark, scratch).collect()} == {"W"}
+    upsert.apply_deliveries(spark, raw, scratch)
+    assert before.items() <= files().items()
+    expected = {0: "W", 1: "B", 2: "W", 3: "W", 4: "W"}
+    assert {r["id"]: r["race"] for r in upsert.read_current_table(spark, scratch).collect()} == expected
+    upsert.compact(spark, scratch)
+    assert {r["id"]: r["race"] for r in upsert.read_current_table(spark, scratch).collect()} == expected
+    assert upsert.last_applied(spark, scratch) == b.WEEK2
+
+
 def test_maintained_table_stands_in_for_current_incidents(spark, data_dir, scratch):
     from civicflow.operators import quality as qa
     from civicflow.operators import reports as rp
