@@ -31,19 +31,37 @@ def test_stage_load_counts_and_rerun(spark, small, scratch):
 
 def test_production_load_is_idempotent_and_matches_conform(spark, small, scratch):
     a = {r["table_name"]: r["row_count"] for r in loads.production_load(spark, small, scratch).collect()}
-    first = spark.read.parquet(f"{scratch}/incidents").toPandas()
+    first = loads.production_table(spark, scratch, "incidents").toPandas()
     b2 = {r["table_name"]: r["row_count"] for r in loads.production_load(spark, small, scratch).collect()}
     assert a == b2
-    assert_same_rows(spark.read.parquet(f"{scratch}/incidents").toPandas(), first, "rerun")
+    assert_same_rows(loads.production_table(spark, scratch, "incidents").toPandas(), first, "rerun")
     assert a["incidents"] == jobs.conform_incidents(spark, small).count()
     assert a["demographics"] == jobs.conform_demographics(spark, small).count()
-    assert spark.read.parquet(f"{scratch}/incidents").columns[:3] == ["id", "name", "date"]
+    assert loads.production_table(spark, scratch, "incidents").columns[:3] == ["id", "name", "date"]
 
 
 def test_failed_blocking_check_publishes_nothing(spark, small, scratch):
     with pytest.raises(loads.QualityGateError, match="cities.distinct_rows|incidents.date_pattern"):
         loads.production_load(spark, small, scratch, blocking=[("cities", "distinct_rows"), ("incidents", "date_pattern")])
-    assert not os.path.exists(os.path.join(scratch, "incidents"))
+    with pytest.raises(FileNotFoundError):
+        loads.production_table(spark, scratch, "incidents")
+    assert os.listdir(os.path.join(scratch, "runs")) == []
+
+
+def test_stopped_production_load_keeps_the_published_tables(spark, small, scratch, monkeypatch):
+    loads.production_load(spark, small, scratch)
+    before = loads.production_table(spark, scratch, "agencies").inputFiles()
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "publish_manifest", stop)
+        with pytest.raises(KeyboardInterrupt):
+            loads.production_load(spark, small, scratch)
+    assert loads.production_table(spark, scratch, "agencies").inputFiles() == before
+    loads.production_load(spark, small, scratch)
+    assert loads.production_table(spark, scratch, "agencies").inputFiles() != before
 
 
 def test_static_refresh_skips_unless_forced(spark, small, data_dir, scratch):
