@@ -1,11 +1,11 @@
 """Streaming refresh of the production unemployment table.
 
 Landed API responses arrive as files.  Each micro-batch keeps, per state,
-the newest good response (status 200, JSON object body) and merges it into
-a table of latest responses keyed by state; the conformed county rows of
-the touched states are then rebuilt and replace those states' rows as a
-whole (dynamic partition overwrite by ``state_id``).  Failed responses
-change nothing, and replaying a batch is harmless.
+the newest good response (status 200, JSON object body) and rebuilds the
+conformed county rows from those.  Both are written to a new folder and
+published together by a manifest, so a stopped batch leaves the table as it
+was.  They are bounded by the number of states, so they are written whole.
+Failed responses change nothing, and replaying a batch is harmless.
 """
 
 from __future__ import annotations
@@ -18,15 +18,24 @@ from pyspark.sql import types as T
 
 from civicflow.operators.conform import conform_unemployment
 from civicflow.operators.incidents import latest_per_key
-from civicflow.sources.files import path_exists, remove_own_folder
 from civicflow.sources.unemployment import good_responses, parsed_county_list, state_code_keys
+from civicflow.sources.versions import publish_manifest, read_manifest
 from civicflow.tables import RESPONSE_SCHEMA, UNEMPLOYMENT_API_FIELDS, UNEMPLOYMENT_STAGE_COLUMNS
 
+TABLE_SCHEMA = T.StructType(
+    [
+        T.StructField("state_id", T.StringType()),
+        T.StructField("county", T.StringType()),
+        T.StructField("area_type", T.StringType()),
+        T.StructField("unemployment_count", T.IntegerType()),
+        T.StructField("unemployment_rate", T.DoubleType()),
+    ]
+)
+
+
 def _newest_first():
     return [F.col("fetched_at").desc(), F.col("response_id").desc()]
 
-STORED_RESPONSES = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("p", T.StringType())])
-
 
 def _staged_rows(latest: DataFrame) -> DataFrame:
     recs = latest.select(F.col("state_code").alias("state_id"), F.explode(parsed_county_list()).alias("rec"))
@@ -38,54 +47,23 @@ def _staged_rows(latest: DataFrame) -> DataFrame:
 
 def merge_responses(spark: SparkSession, batch: DataFrame, keys: DataFrame, table_dir: str) -> None:
     table_dir = table_dir.rstrip("/")
-    good = good_responses(batch).join(keys, "state_code", "left_semi")
-    newest = latest_per_key(good, ["state_code"], _newest_first())
-    work = f"{table_dir}/_merge-{uuid.uuid4().hex[:12]}"
-    newest.write.mode("overwrite").parquet(f"{work}/new")
-    new = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{work}/new")
-    latest_path = f"{table_dir}/latest_responses"
-    if path_exists(spark, latest_path):
-        old = (
-            spark.read.schema(STORED_RESPONSES).parquet(latest_path).drop("p")
-            .join(new.select("state_code"), "state_code", "left_semi")
-        )
-        merged = latest_per_key(old.unionByName(new), ["state_code"], _newest_first())
-    else:
-        merged = new
-    merged.write.mode("overwrite").parquet(f"{work}/merged")
-    merged = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{work}/merged")
-    (
-        merged.withColumn("p", F.col("state_code")).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("p").parquet(latest_path)
-    )
-    rows = conform_unemployment(_staged_rows(merged)).withColumn("p", F.col("state_id"))
-    # A state whose newest list is empty must lose its old rows too, so every
-    # touched state gets a partition: states without records get one marker
-    # row holding only the partition value, which readers skip.
-    touched = merged.select(F.col("state_code").alias("p"))
-    out = rows.join(touched, "p", "right")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("p").parquet(f"{table_dir}/rows")
-    )
-    remove_own_folder(spark, work)
+    number, manifest = read_manifest(spark, table_dir)
+    responses = good_responses(batch).join(keys, "state_code", "left_semi").select(RESPONSE_SCHEMA.names)
+    if manifest:
+        old = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{table_dir}/runs/{manifest['run']}/responses")
+        responses = responses.unionByName(old)
+    run = uuid.uuid4().hex
+    latest_per_key(responses, ["state_code"], _newest_first()).write.parquet(f"{table_dir}/runs/{run}/responses")
+    latest = spark.read.schema(RESPONSE_SCHEMA).parquet(f"{table_dir}/runs/{run}/responses")
+    conform_unemployment(_staged_rows(latest)).write.parquet(f"{table_dir}/runs/{run}/rows")
+    publish_manifest(spark, table_dir, number, {"run": run})
 
 
 def read_unemployment_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    path = f"{table_dir.rstrip('/')}/rows"
-    schema = T.StructType(
-        [
-            T.StructField("state_id", T.StringType()),
-            T.StructField("county", T.StringType()),
-            T.StructField("area_type", T.StringType()),
-            T.StructField("unemployment_count", T.IntegerType()),
-            T.StructField("unemployment_rate", T.DoubleType()),
-            T.StructField("p", T.StringType()),
-        ]
-    )
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema).drop("p")
-    return spark.read.schema(schema).parquet(path).filter(F.col("state_id").isNotNull()).drop("p")
+    _, manifest = read_manifest(spark, table_dir)
+    if not manifest:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir.rstrip('/')}/runs/{manifest['run']}/rows")
 
 
 def unemployment_stream_latest(
