@@ -434,6 +434,13 @@ def incident_report_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return hs.incident_report_lag(Inputs(spark, base_dir).shootings)
 
 
+def incident_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly incidents reported so far and expected after late reports."""
+    from civicflow.operators import history as hs
+
+    return hs.incident_nowcast(Inputs(spark, base_dir).shootings)
+
+
 def possible_duplicate_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     from civicflow.operators import history as hs
 
