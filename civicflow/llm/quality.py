@@ -3,7 +3,8 @@
 Prose of a language that a vocabulary covers takes few, varied tokens.  Runs
 of symbols, random strings and text in a wrong encoding take many tokens per
 character, fall back to bytes, or repeat few tokens.  Each measure has a band
-per language; a document outside any band is rejected.
+per language, or per script where the language is unknown; a document outside
+any band is rejected.
 """
 
 from __future__ import annotations
@@ -38,15 +39,39 @@ class Band:
 
 # Lower limits per language lie between labelled prose, of which under one
 # document in a hundred falls outside, and text with a symbol run in every
-# other word.  The default leaves room for scripts that the vocabulary covers
-# by single characters or bytes.
+# other word.
+COMMON_LATIN = Band(2.12, 8.0, 0.10, 5.95)
 BANDS = {
+    **dict.fromkeys("it pt nl sv da nb no ca gl ro id ms pl hr sl eu".split(), COMMON_LATIN),
     "en": Band(2.35, 8.0, 0.10, 6.00),
     "de": Band(2.36, 8.0, 0.10, 6.00),
     "es": Band(2.12, 8.0, 0.10, 6.00),
     "fr": Band(2.13, 8.0, 0.10, 5.95),
 }
-OTHER = Band(0.25, 8.0, 0.95, 4.00)
+# Limits per script leave in nearly all natural text of each language measured,
+# such as Vietnamese and Turkish for Latin.  The last band is for scripts that
+# the vocabulary covers by bytes, and for those not measured.
+SCRIPT_BANDS = {
+    "latin": Band(1.40, 8.0, 0.10, 5.95),
+    "greek": Band(0.95, 8.0, 0.10, 4.50),
+    "cyrillic": Band(1.30, 8.0, 0.10, 5.60),
+    "arabic": Band(0.70, 8.0, 0.30, 3.60),
+    "devanagari": Band(0.85, 8.0, 0.20, 4.65),
+    "thai": Band(0.93, 8.0, 0.10, 5.00),
+    "han": Band(0.80, 8.0, 0.45, 5.95),
+    "hangul": Band(0.80, 8.0, 0.30, 5.95),
+}
+OTHER = Band(0.25, 8.0, 0.98, 3.30)
+
+# First characters of the ranges of letters, each up to the next.
+SCRIPT_STARTS = [
+    (0x00, ""), (0x41, "latin"), (0x5B, ""), (0x61, "latin"), (0x7B, ""), (0xC0, "latin"), (0x250, ""), (0x370, "greek"), (0x400, "cyrillic"),
+    (0x530, "other"), (0x600, "arabic"), (0x700, "other"), (0x750, "arabic"), (0x780, "other"), (0x900, "devanagari"), (0x980, "other"),
+    (0xE00, "thai"), (0xE80, "other"), (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, ""),
+    (0x2C00, "other"), (0x2E00, ""), (0x3040, "han"), (0x3130, "hangul"), (0x3190, "han"), (0xA000, "other"), (0xAC00, "hangul"),
+    (0xD7B0, "other"), (0xF900, "han"), (0xFB00, "other"), (0xFB50, "arabic"), (0xFE00, ""), (0xFE70, "arabic"), (0xFEFF, ""), (0x10000, "other"),
+    (0x1F000, ""), (0x20000, "han"), (0x323B0, ""),
+]
 
 COLUMNS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
@@ -97,16 +122,36 @@ def token_measures(ids: np.ndarray, chars: int, first_byte: int) -> tuple[float,
     return chars / n, float(of_bytes.mean()), float(entropy)
 
 
+def main_script(text: str) -> str:
+    """The script of most letters of ``text``; empty without letters."""
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    ranges = np.bincount(np.searchsorted([start for start, _ in SCRIPT_STARTS], chars, "right") - 1, minlength=len(SCRIPT_STARTS))
+    counts = {script: 0 for _, script in SCRIPT_STARTS if script}
+    for (_, script), n in zip(SCRIPT_STARTS, ranges.tolist()):
+        if script:
+            counts[script] += n
+    most = max(counts, key=counts.get)
+    return most if counts[most] else ""
+
+
+def band_of(lang: str | None, text: str | None, bands: dict[str, Band], default: Band | None) -> Band:
+    """The band of a language code like ``en``, ``EN`` or ``en-US``; without
+    one ``default``, or else the band of the text's main script."""
+    code = (lang or "").strip().lower().replace("_", "-").partition("-")[0]
+    return bands.get(lang) or bands.get(code) or default or SCRIPT_BANDS.get(main_script(text or ""), OTHER)
+
+
 def add_quality(docs: DataFrame, model_file: str, bands: dict[str, Band] | None = None, default: Band | None = None, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` with the measures and ``kept``.
 
     A text fails at once with fewer than 50 words or with more than half of
     its words in repeated runs of three (``base_failed``).  The bands judge
     the others.  Without a language column, or with a null or unlisted
-    language, the wide default band holds.  Null and empty texts have no words
+    language, ``default`` holds, or if that is None the band of the text's main
+    script.  Null and empty texts have no words
     and fail.  Every row is judged alone, so repeated rows are judged alike.
     """
-    bands, default = BANDS if bands is None else bands, default or OTHER
+    bands = BANDS if bands is None else bands
     language = next((c for c in docs.columns if c.lower() == lang.lower()), None)
 
     def setup():
@@ -123,10 +168,11 @@ def add_quality(docs: DataFrame, model_file: str, bands: dict[str, Band] | None
             in_words = per_text(((part.data & 0xC0) != 0x80) & WORD_BYTES[part.data], part.offsets)
             repeats = repeated_words(hashes, words)
             failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEATED_PERCENT * n_words)
-            ids = [np.array(model.encode(t), np.int32) for t in part.texts.to_pylist()]
+            texts = part.texts.to_pylist()
+            ids = [np.array(model.encode(t), np.int32) for t in texts]
             made = np.array([token_measures(x, int(n), first_byte) for x, n in zip(ids, chars)]).reshape(-1, 3)
             langs = part.batch.column(language).to_pylist() if language else [None] * len(part)
-            limits = [bands.get(x, default) for x in langs]
+            limits = [band_of(x, t, bands, default) for x, t in zip(langs, texts)]
             good = [b.min_chars <= c <= b.max_chars and s <= b.max_bytes and e >= b.min_entropy for b, (c, s, e) in zip(limits, made.tolist())]
             return {
                 "n_words": n_words.astype(np.int64),

@@ -10,7 +10,8 @@ from collections import Counter
 from civicflow.llm.benchmark_leaks import add_benchmark_leaks
 from civicflow.llm.personal_data import add_personal_spans, redact_personal_data
 from civicflow.llm.pieces import PieceCodec, add_pieces
-from civicflow.llm.quality import add_quality
+from civicflow.llm.quality import add_quality, main_script
+from pyspark.sql import functions as F
 
 ODD = [None, "", " ", "\n\n", "x", "é" * 5000, "same text", "same text"]
 
@@ -110,6 +111,19 @@ def test_quality_bands_reject_symbols_and_foreign_bytes(documents, vocabulary):
     assert not kept[1]
 
 
+def test_quality_bands_hold_for_any_spelling_of_the_language(documents, vocabulary):
+    rng = random.Random(9)
+    common = "the of and to in is that it for was on are with as his they at be this from have or by one had not but what all were when".split()
+    table = " | ".join(rng.choice(common) for _ in range(300))
+    rows = documents([table] * 8).withColumn("lang", F.element_at(F.array(*map(F.lit, ["en", "EN", "en-US", "en_GB", "it", "xx", "", None])), F.col("doc_id").cast("int") + 1))
+    assert not any(r["kept"] for r in add_quality(rows, vocabulary("piece_bpe_32k.model")).collect())
+
+
+def test_main_script():
+    texts = {"latin": "Tiếng Việt, 漢", "cyrillic": "Это text по-русски", "han": "これは日本語です ok", "hangul": "한국어 a", "greek": "Ελληνικά", "other": "ქართული", "": "12 $$$ 🙂"}
+    assert {script: main_script(text) for script, text in texts.items()} == {script: script for script in texts}
+
+
 def test_pieces_equal_the_library_and_decode(documents, vocabulary):
     from sentencepiece import SentencePieceProcessor
 
