@@ -93,7 +93,8 @@ def band_keys(registers: np.ndarray, bands: int) -> np.ndarray:
 
 def fingerprints(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One string per text that is equal for equal shingles; null without any."""
-    parts = [np.concatenate([keys[a:b], counts[a:b].astype(np.uint64)]) for a, b in zip(bounds, bounds[1:])]
+    counted = mix(keys ^ mix(counts.astype(np.uint64)))
+    parts = [counted[a:b] for a, b in zip(bounds, bounds[1:])]
     halves = [(int(mix(x).sum()), int(mix(x ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum())) for x in parts]
     return pa.array([f"{a:016x}{b:016x}" if len(x) else None for (a, b), x in zip(halves, parts)], pa.string())
 

@@ -57,6 +57,13 @@ def test_near_duplicates_equal_plain_comparison(documents):
     assert near_duplicate_classes(documents(texts).limit(0)).count() == 0
 
 
+def test_equal_shingles_with_exchanged_counts_are_no_copies(documents):
+    first, second = "one two three four five six ", "red blue green pink grey black "
+    texts = [first * 100 + second * 2, first * 2 + second * 100, first * 100 + second * 2]
+    classes = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(texts)).collect()}
+    assert classes == {0: 0, 1: 1, 2: 0}
+
+
 def test_near_copies_on_both_sides_of_the_limit(documents):
     rng = random.Random(8)
     base = [rng.choice("abcdefghij") * rng.randint(1, 4) for _ in range(150)]
