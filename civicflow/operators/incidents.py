@@ -14,17 +14,18 @@ from civicflow.functions.text import strict_date
 from civicflow.tables import INCIDENT_STAGE_SCHEMA
 
 
-def typed_incidents(raw: DataFrame) -> DataFrame:
+def typed_incidents(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The feed with its declared stage types: the date text becomes a date
     when it is exactly ``YYYY-MM-DD`` and a real calendar date, else NULL.
-    Every row stays, repeats and all versions included."""
+    Every row stays, repeats and all versions included.  ``keep`` names further
+    columns to carry along."""
     cols = []
     for f in INCIDENT_STAGE_SCHEMA.fields:
         if f.name == "date":
             cols.append(strict_date("date").alias("date"))
         else:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:

@@ -4,9 +4,23 @@ folder housekeeping through the cluster's Hadoop file system."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# CSV that keeps every value as it is: NULL is an empty field and empty text a
+# quoted one, spaces stay, and quoted text may span lines.
+EXACT_CSV = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
     """Headed CSV bound to a declared schema *by position*.  Fields that do
     not parse become NULL and the row stays (permissive mode)."""
@@ -16,6 +30,16 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType, **optio
     return reader.csv(path)
 
 
+def csv_scan_exact(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Typed scan of files written with ``EXACT_CSV``.  Spark reads a quoted
+    empty field as NULL too, unless it has another text for it, which is turned
+    back here."""
+    empty = "\u2400"
+    rows = csv_scan_typed(spark, path, schema, **EXACT_CSV, emptyValue=empty)
+    text = {f.name for f in schema.fields if f.dataType == T.StringType()}
+    return rows.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) if c in text else c for c in rows.columns])
+
+
 def csv_scan_inferred(spark: SparkSession, path: str, **options) -> DataFrame:
     """Headed CSV whose column types the reader infers from the text.  The
     inference is an extra pass over the data, so production code declares

@@ -100,57 +100,3 @@ def stage_unemployment(responses: DataFrame, state_codes: DataFrame) -> DataFram
         ],
         "state_id",
     )
-
-
-# ---------------------------------------------------------------- fetching
-
-FETCH_SCHEMA = "state_code string, fetched_at timestamp, status int, body string, attempts int"
-
-
-class FetchError(RuntimeError):
-    """A request key never got a good response."""
-
-
-def fetch_responses(
-    keys: DataFrame,
-    fetch,
-    partitions: int = 4,
-    retries: int = 3,
-    backoff_seconds: float = 1.0,
-    timeout_seconds: float = 30.0,
-) -> DataFrame:
-    """Sends one request per key from the executors and returns one row per
-    key with the final response.
-
-    ``fetch(state_code, timeout)`` returns ``(status, body)``; it is the
-    only code that knows the service address and credentials, so neither
-    appears in plans or logs.  Keys are spread over ``partitions`` tasks,
-    which bounds concurrent requests.  A key is retried up to ``retries``
-    times on errors and non-200 answers; a key that never succeeds fails the
-    job with an error naming it.  Land the result once (write it) before
-    parsing, since a recomputed partition would request again.
-    """
-    import time
-
-    import pandas as pd
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for code in pdf["state_code"]:
-                status, body, attempt = None, None, 0
-                for attempt in range(1, retries + 2):
-                    try:
-                        status, body = fetch(code, timeout_seconds)
-                    except Exception as exc:
-                        status, body = None, f"{type(exc).__name__}: {exc}"
-                    if status == 200:
-                        break
-                    if attempt <= retries:
-                        time.sleep(backoff_seconds * attempt)
-                if status != 200:
-                    raise FetchError(f"unemployment request for state {code!r} failed: status {status}")
-                out.append((code, pd.Timestamp.now(tz="UTC"), status, body, attempt))
-            yield pd.DataFrame(out, columns=["state_code", "fetched_at", "status", "body", "attempts"])
-
-    return keys.select("state_code").repartition(partitions, "state_code").mapInPandas(run, FETCH_SCHEMA)

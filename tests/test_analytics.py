@@ -19,7 +19,6 @@ from civicflow.operators import stats as st
 from civicflow.operators import validation as vd
 from civicflow.operators.incidents import current_incidents
 from civicflow.sources import files
-from civicflow.sources import unemployment as ue
 from civicflow.tables import INCIDENT_RAW_SCHEMA
 from tests import builders as b
 
@@ -185,22 +184,6 @@ def test_report_lag_counts_new_late_and_corrections(spark):
     assert got[b.WEEK2] == (1, 0, 1, None)
 
 
-def test_fetch_retries_then_lands_and_fails_naming_the_key(spark):
-    calls = {"n": 0}
-
-    def flaky(code, timeout):
-        # A made-up service: the first answer for every key is an error page.
-        calls["n"] += 1
-        return (200, '{"CountyList":[]}') if code != "XX" else (503, "<html>busy</html>")
-
-    keys = spark.createDataFrame([("AA",), ("BB",)], "state_code string")
-    got = ue.fetch_responses(keys, flaky, partitions=2, retries=1, backoff_seconds=0).collect()
-    assert sorted((r["state_code"], r["status"]) for r in got) == [("AA", 200), ("BB", 200)]
-    bad = spark.createDataFrame([("XX",)], "state_code string")
-    with pytest.raises(Exception, match="XX"):
-        ue.fetch_responses(bad, flaky, partitions=1, retries=1, backoff_seconds=0).collect()
-
-
 def test_csv_scans_round_trip(spark, data_dir, scratch):
     base = os.path.join(data_dir, "sf0.001")
     raw = spark.read.parquet(f"{base}/shootings.parquet").withColumn("loaded_at", F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss'Z'"))
