@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicflow.operators import aggregates as agg
 from civicflow.operators import conform as cf
 from civicflow.operators import joins as jn
+from civicflow.operators import places as pl
 from civicflow.operators import quality as qa
 from civicflow.operators import reports as rp
 from civicflow.operators.incidents import current_incidents, current_incidents_of_state, typed_incidents
@@ -214,6 +215,12 @@ def incident_context(spark: SparkSession, base_dir: str, state: str = DEFAULT_ST
     return jn.incident_context(current, i.agencies_raw, i.cities_raw, i.staged_unemployment, state)
 
 
+def incident_county(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each incident's county code, by county, city or nearest place."""
+    i = Inputs(spark, base_dir)
+    return pl.incident_county(i.current, i.cities_raw)
+
+
 # ---------------------------------------------------------------- aggregates
 
 def incident_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -541,6 +548,35 @@ def incidents_current_upsert(
     )
 
 
+def dashboard_counts_refresh(
+    spark: SparkSession, base_dir: str, table_dir: str | None = None, weeks_per_step: int | None = 200
+) -> DataFrame:
+    """Applies the deliveries that the current-incidents table doesn't have yet
+    and returns the dashboard's counts, which each of them changed only in the
+    groups that its incidents left or entered.  The first run has years of
+    deliveries to catch up with and takes ``weeks_per_step`` at a time."""
+    from civicflow.operators.counts import dashboard_counts
+    from civicflow.plans import upsert
+    from civicflow.session import run_dir
+
+    i, table_dir = Inputs(spark, base_dir), table_dir or run_dir(spark, "counted")
+    upsert.start_counting(spark, table_dir)
+    upsert.apply_deliveries(spark, i.shootings, table_dir, weeks_per_step)
+    return dashboard_counts(upsert.read_counts(spark, table_dir), i.unemployment)
+
+
+def dashboard_dataset(spark: SparkSession, base_dir: str, target_dir: str | None = None, year: str = DEFAULT_YEAR) -> DataFrame:
+    """Every incident with its county's figures and its agencies, written as
+    the table that the dashboard reads."""
+    from civicflow.plans import dashboard
+    from civicflow.session import run_dir
+
+    i = Inputs(spark, base_dir)
+    figures = rp.county_figures(i.cities, i.demographics, i.unemployment, year)
+    rows = dashboard.dashboard_rows(i.incidents, pl.incident_county(i.current, i.cities_raw), i.cities_raw, figures, i.bridge)
+    return dashboard.write_dashboard(spark, rows, target_dir or run_dir(spark, "dashboard"))
+
+
 def race_rate_by_state(spark: SparkSession, base_dir: str, year: str = DEFAULT_YEAR) -> DataFrame:
     """Incidents per 100,000 residents by state and race (census crosswalk)."""
     i = Inputs(spark, base_dir)

@@ -88,6 +88,18 @@ def mental_health_by_area(incidents: DataFrame) -> DataFrame:
     )
 
 
+def county_figures(cities: DataFrame, demographics: DataFrame, unemployment: DataFrame, year: str = "2010") -> DataFrame:
+    """One row per county of the city list: census population of one year and
+    the county's unemployment figures."""
+    pop = (
+        demographics.filter(F.col("year") == year)
+        .groupBy("state_id", "county")
+        .agg(F.sum("population").alias("population"))
+    )
+    counties = cities.select("state_id", "county").distinct()
+    return counties.join(pop, ["state_id", "county"], "left").join(county_rates(unemployment), ["state_id", "county"], "left")
+
+
 def county_profile(
     cities: DataFrame,
     incidents: DataFrame,
@@ -97,17 +109,10 @@ def county_profile(
 ) -> DataFrame:
     """One row per county of the city list: incidents, census population of
     one year, the county's unemployment figures and incidents per 100,000."""
-    counties = cities.select("state_id", "county").distinct()
     inc = incidents.groupBy("state_id", "county").agg(F.count(F.lit(1)).alias("incidents"))
-    pop = (
-        demographics.filter(F.col("year") == year)
-        .groupBy("state_id", "county")
-        .agg(F.sum("population").alias("population"))
-    )
     out = (
-        counties.join(inc, ["state_id", "county"], "left")
-        .join(pop, ["state_id", "county"], "left")
-        .join(county_rates(unemployment), ["state_id", "county"], "left")
+        county_figures(cities, demographics, unemployment, year)
+        .join(inc, ["state_id", "county"], "left")
         .withColumn("incidents", F.coalesce(F.col("incidents"), F.lit(0)).cast("bigint"))
     )
     return out.select(

@@ -2,11 +2,14 @@
 
 Each merge adds one small change set, ``<table_dir>/sets/<name>``, and then
 publishes a manifest that lists the sets in use and the last applied delivery.
-Sets are never changed, so a merge costs as much as its delivery, and a run
-that stops before it publishes leaves the table as it was.  Readers take per id
-the version with the latest ``loaded_at``; :func:`compact` gathers all sets in
-one.  Applying a delivery twice, or deliveries in any grouping of consecutive
-weeks, gives the same table.
+Sets are never changed, so a run that stops before it publishes leaves the table
+as it was.  Readers take per id the version with the latest ``loaded_at``.  Sets
+are gathered in one (:func:`compact`) whenever the later ones have reached half
+the size of the first.  Applying a delivery twice, or deliveries in any grouping
+of consecutive weeks, gives the same table.
+
+The table can keep incident counts, see :func:`start_counting`.  A merge then
+also adds what it changes in them, published by the same manifest.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date
+from civicflow.operators.counts import COUNTS_SCHEMA, added_up, count_all, count_moves
 from civicflow.operators.incidents import latest_per_key
+from civicflow.sources.files import folder_bytes
 from civicflow.sources.versions import publish_manifest, read_manifest
 from civicflow.tables import INCIDENT_STAGE_SCHEMA
 
@@ -27,6 +32,9 @@ from civicflow.tables import INCIDENT_STAGE_SCHEMA
 # table can stand in for the raw current incidents (date checks read text).
 STORED_SCHEMA = T.StructType([*INCIDENT_STAGE_SCHEMA.fields, T.StructField("date_text", T.StringType())])
 
+# Later change sets are gathered with the first once they reach this share of it.
+COMPACT_SHARE = 0.5
+
 
 def _newest(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], [F.col("loaded_at").desc()])
@@ -87,23 +95,52 @@ def merge_changes(spark: SparkSession, changes: DataFrame, table_dir: str, appli
     set.  An older delivery never replaces a newer version.  ``applied`` is
     recorded as the last applied delivery."""
     number, manifest = read_manifest(spark, table_dir)
-    name = uuid.uuid4().hex
-    _newest(_to_stored(changes)).write.parquet(f"{table_dir.rstrip('/')}/sets/{name}")
+    name, table_dir = uuid.uuid4().hex, table_dir.rstrip("/")
+    _newest(_to_stored(changes)).write.parquet(f"{table_dir}/sets/{name}")
+    if "counts" in manifest:
+        versions = spark.read.schema(STORED_SCHEMA).parquet(f"{table_dir}/sets/{name}")
+        replaced = _stored(spark, table_dir).join(versions.select("id"), "id", "left_semi")
+        count_moves(replaced, versions).write.parquet(f"{table_dir}/counts/{name}")
+        manifest["counts"] = [*manifest["counts"], name]
     manifest["sets"] = [*manifest.get("sets", []), name]
     if applied is not None:
         manifest["last_loaded_at"] = applied.isoformat()
     publish_manifest(spark, table_dir, number, manifest)
+    first, *later = (folder_bytes(spark, f"{table_dir}/sets/{name}") for name in manifest["sets"])
+    if sum(later) > COMPACT_SHARE * first:
+        compact(spark, table_dir)
 
 
 def compact(spark: SparkSession, table_dir: str) -> None:
-    """Gathers all change sets in one.  The old sets stay on disk for readers
-    of earlier versions."""
+    """Gathers all change sets in one, and those of the counts too.  The old
+    sets stay on disk for readers of earlier versions."""
     number, manifest = read_manifest(spark, table_dir)
     if len(manifest.get("sets", [])) < 2:
         return
-    name = uuid.uuid4().hex
-    _stored(spark, table_dir).write.parquet(f"{table_dir.rstrip('/')}/sets/{name}")
-    publish_manifest(spark, table_dir, number, manifest | {"sets": [name]})
+    name, table_dir = uuid.uuid4().hex, table_dir.rstrip("/")
+    _stored(spark, table_dir).write.parquet(f"{table_dir}/sets/{name}")
+    manifest["sets"] = [name]
+    if "counts" in manifest:
+        read_counts(spark, table_dir).write.parquet(f"{table_dir}/counts/{name}")
+        manifest["counts"] = [name]
+    publish_manifest(spark, table_dir, number, manifest)
+
+
+def start_counting(spark: SparkSession, table_dir: str) -> None:
+    """Counts the table's incidents once; from then on every merge keeps the
+    counts up to date.  Does nothing if they are kept already."""
+    number, manifest = read_manifest(spark, table_dir)
+    if "counts" not in manifest:
+        name = uuid.uuid4().hex
+        count_all(_stored(spark, table_dir)).write.parquet(f"{table_dir.rstrip('/')}/counts/{name}")
+        publish_manifest(spark, table_dir, number, manifest | {"counts": [name]})
+
+
+def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The kept counts per state, county, city and race."""
+    sets = read_manifest(spark, table_dir)[1]["counts"]
+    paths = [f"{table_dir.rstrip('/')}/counts/{name}" for name in sets]
+    return added_up(spark.read.schema(COUNTS_SCHEMA).parquet(*paths))
 
 
 def state_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files below ``path``."""
+    p, fs = file_system(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this library created earlier in the same run."""
     p, fs = file_system(spark, path)
