@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.llm import benchmark_leaks, near_duplicates, personal_data, pieces, quality, shards, token_files, web_archive
+from civicflow.llm import benchmark_leaks, near_duplicates, personal_data, pieces, quality, shards, token_files, toxicity, web_archive
 from civicflow.llm.repeated_passages import remove_repeated_passages
 from civicflow.session import run_dir
 
@@ -104,3 +104,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         read(spark, folder, "documents"), run_dir(spark, "tokens"), lambda: token_files.open_tokenizer(vocabulary).encode, end_id=2
     )
     return token_files.read_token_files(manifest)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for each document.  A fifth of the documents, by a hash
+    of the id, keep their labels to themselves, so the scores can be tested."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5) == 0
+    labels = read(spark, folder, "labels").filter(~held_out)
+    scored = toxicity.add_toxicity(read(spark, folder, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
