@@ -143,14 +143,20 @@ def per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def add_text_columns(
-    frame: DataFrame, text: str, added: str, setup: Callable[[], Callable[[Slice], dict]], drop: tuple[str, ...] = ()
+    frame: DataFrame,
+    text: str,
+    added: str,
+    setup: Callable[[], Callable[[Slice], dict]],
+    drop: tuple[str, ...] = (),
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``frame`` with columns computed from its text column in one narrow pass.
 
     ``added`` lists the new columns as DDL.  ``setup`` runs once per task and
     returns the function that turns a slice into arrays by column name.  An
     input column that has the name of an added one, in any case, is replaced;
-    those in ``drop`` are left out.
+    those in ``drop`` are left out.  Work that needs many times a slice's size
+    takes a smaller ``slice_bytes``.
     """
     new = T.StructType.fromDDL(added)
     gone = {f.name.lower() for f in new.fields} | {c.lower() for c in drop}
@@ -162,7 +168,7 @@ def add_text_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = setup()
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, slice_bytes):
                 made = measure(part)
                 arrays = [part.batch.column(c) for c in names]
                 arrays += [x if isinstance(x := made[f.name], pa.Array) else pa.array(x) for f in new.fields]

@@ -30,6 +30,9 @@ WORD_BYTES = byte_table((0x30, 0x39), (0x61, 0x7A), (0x80, 0xFF))
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 6
+# Shingles and their hashes take about twenty times the room of their text.
+SLICE_BYTES = 512 << 10
+PARITY_WORDS = 16
 CENTRES = 4
 
 
@@ -99,9 +102,21 @@ def fingerprints(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa
     return pa.array([f"{a:016x}{b:016x}" if len(x) else None for (a, b), x in zip(halves, parts)], pa.string())
 
 
+def parities(texts: np.ndarray, keys: np.ndarray, counts: np.ndarray, n_texts: int) -> pa.Array:
+    """1024 bits per text.  Each shingle, and each repetition of it, turns one
+    bit over, so two texts differ in no more bits than they do in shingles."""
+    which = np.repeat(np.arange(len(keys)), counts)
+    repetition = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts)
+    bit = mix(keys[which] + repetition.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(64 * PARITY_WORDS - 1)
+    words = np.zeros(n_texts * PARITY_WORDS, np.uint64)
+    np.bitwise_xor.at(words, texts[which] * PARITY_WORDS + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    ends = np.arange(0, len(words) + 1, PARITY_WORDS, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
+
+
 def signatures(docs: DataFrame, key: str, text: str, bands: int, rows: int) -> DataFrame:
-    """``id``, the fingerprint of the text's words, the number of its shingles
-    and its band hashes, which are null for a text without words."""
+    """``id``, the fingerprint of the text's words, the number of its shingles,
+    their parities and the band hashes, which are null for a text without words."""
 
     def setup():
         def measure(part: Slice) -> dict:
@@ -111,13 +126,15 @@ def signatures(docs: DataFrame, key: str, text: str, bands: int, rows: int) -> D
             return {
                 "print": fingerprints(keys, counts, np.searchsorted(texts, np.arange(len(part) + 1))),
                 "weight": pa.array(np.bincount(texts, counts, len(part)).astype(np.int64)),
+                "bits": parities(texts, keys, counts, len(part)),
                 "bands": pa.ListArray.from_arrays(ends, pa.array(made.reshape(-1)), mask=pa.array(n_words == 0)),
             }
 
         return measure
 
     rows_ = docs.select(F.col(key).cast("long").alias("id"), F.lower(text).alias("text"))
-    return add_text_columns(rows_, "text", "print string, weight bigint, bands array<bigint>", setup, drop=("text",))
+    added = "print string, weight bigint, bits array<bigint>, bands array<bigint>"
+    return add_text_columns(rows_, "text", added, setup, drop=("text",), slice_bytes=SLICE_BYTES)
 
 
 def lone_weights(texts: DataFrame) -> DataFrame:
@@ -137,7 +154,7 @@ def lone_weights(texts: DataFrame) -> DataFrame:
 
         return measure
 
-    measured = add_text_columns(texts, "text", "print string, keys array<bigint>, counts array<bigint>", setup, drop=("text",))
+    measured = add_text_columns(texts, "text", "print string, keys array<bigint>, counts array<bigint>", setup, drop=("text",), slice_bytes=SLICE_BYTES)
     each = measured.select("print", F.explode(F.arrays_zip("keys", "counts")).alias("s"))
     owners = each.groupBy("s.keys").agg(F.min("print").alias("print"), F.max("print").alias("other"), F.min("s.counts").alias("n"))
     return owners.filter("print = other").groupBy("print").agg(F.sum("n").alias("lone"))
@@ -175,16 +192,16 @@ def near_duplicate_classes(
     compared with one of them, then with the four that have the fewest shingles
     of their own, which joins most near copies.  At last the members outside the
     bucket's largest class are compared with those of all other classes.
-    Shingles that no other text has bound the similarity from above, so pairs
-    that can't reach the limit are never made, and no link between classes is
-    lost.  Texts without words are alone in their class.  Rows that share an id
+    Shingles that no other text has, and a text's 1024 parities, bound the
+    similarity from above.  Pairs that can't reach the limit by these bounds are
+    never made, and no link between classes is lost.  Texts without words are alone in their class.  Rows that share an id
     are one document; a null id has a null class.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "near-duplicates")
     signatures(docs, key, text, bands, rows).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
-    groups = signed.filter("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("node"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
+    groups = signed.filter("print is not null and id is not null").groupBy("print").agg(F.min("id").alias("node"), *(F.first(c).alias(c) for c in ("weight", "bits", "bands")))
     groups.select("node", F.explode("bands").alias("bucket")).write.parquet(f"{folder}/buckets")
     members = spark.read.parquet(f"{folder}/buckets")
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last").drop("last")
@@ -230,8 +247,10 @@ def near_duplicate_classes(
         """Pairs of different classes that may reach the limit, each made in
         the first bucket that its two texts share."""
         ones = others.select("bucket", *(F.col(c).alias(f"one_{c}") for c in others.columns if c != "bucket"))
+        both = F.col("weight") + F.col("one_weight")
         most = F.least("shared", "one_shared") * (1 + similarity) + 1e-6
-        wanted = (F.col("label") != F.col("one_label")) & (most >= similarity * (F.col("weight") + F.col("one_weight")))
+        differing = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("one_bits")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+        wanted = (F.col("label") != F.col("one_label")) & (most >= similarity * both) & (differing * (1 + similarity) <= (1 - similarity) * both + 1e-6)
         pairs = inside.join(ones, "bucket").filter(wanted & ~F.arrays_overlap("earlier", "one_earlier"))
         return pairs.select(F.least("one_node", "node").alias("src"), F.greatest("one_node", "node").alias("dst")).distinct()
 
@@ -242,7 +261,7 @@ def near_duplicate_classes(
     nodes = still_open.select("node").distinct()
     lone = lone_weights(texts.join(nodes, texts["id"] == nodes["node"], "left_semi").select("text"))
     bounds = groups.join(nodes, "node", "left_semi").join(lone, "print", "left")
-    bounds = bounds.select("node", "bands", "weight", (F.col("weight") - F.coalesce("lone", F.lit(0))).alias("shared"))
+    bounds = bounds.select("node", "bands", "bits", "weight", (F.col("weight") - F.coalesce("lone", F.lit(0))).alias("shared"))
     place = F.array_position("bands", F.col("bucket")).cast("int")
     still_open.join(bounds, "node").filter(place > 0).withColumn("earlier", F.slice("bands", F.lit(1), place - 1)).drop("bands").write.parquet(f"{folder}/bounds")
     members = spark.read.parquet(f"{folder}/bounds")

@@ -14,7 +14,7 @@ import pytest
 
 from civicflow.llm import repeated_passages
 from civicflow.llm.host_reputation import judge_urls, url_host, url_path
-from civicflow.llm.near_duplicates import bag_minhash, near_duplicate_classes
+from civicflow.llm.near_duplicates import bag_minhash, near_duplicate_classes, parities
 from civicflow.llm.shards import write_shards
 from civicflow.llm.token_files import TokenFile, WordTokenizer, pack, read_token_files, write_token_files
 from civicflow.llm.web_archive import read_archives, write_archives
@@ -178,3 +178,17 @@ def test_token_files_address_every_token(documents, scratch, vocabulary):
         assert (r["start"], r["n_tokens"]) == (start, len(want))
         assert r["ids_crc32"] == zlib.crc32(np.array(want, "<u4").tobytes())
         start += len(want)
+
+
+def test_parities_differ_no_more_than_texts():
+    rng = np.random.default_rng(5)
+    base = np.arange(1, 400, dtype=np.uint64)
+    for changed in (0, 3, 40, 300):
+        counts = rng.integers(1, 4, len(base))
+        other = np.maximum(counts + rng.integers(-2, 3, len(base)) * (rng.permutation(len(base)) < changed), 0)
+        on = other > 0
+        texts = np.repeat([0, 1], [len(base), on.sum()])
+        made = parities(texts, np.concatenate([base, base[on]]), np.concatenate([counts, other[on]]), 2).to_pylist()
+        bits = sum(((a ^ b) & (2**64 - 1)).bit_count() for a, b in zip(*made))
+        distance = int(np.abs(counts - other).sum())
+        assert distance * 0.6 <= bits <= distance
