@@ -1,6 +1,6 @@
 """Texts of Arrow batches as flat byte arrays, for numpy work inside tasks.
 
-A batch is cut into slices of a few megabytes, so memory follows the slice
+A batch is cut into slices of a megabyte, so memory follows the slice
 (or the one longest text) and not the batch.  Words and lines are byte ranges
 of a slice; their 64-bit hashes come from one polynomial over its bytes.
 """
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
