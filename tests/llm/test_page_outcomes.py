@@ -3,10 +3,9 @@ pages are made up for the tests."""
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import SparkSession
-
-from _checks.llm.queries import url_verdicts, with_page_outcomes
+from civicflow.llm.host_reputation import judge_urls, url_host
+from civicflow.llm.page_outcomes import with_page_outcomes
+from pyspark.sql import functions as F
 
 PROSE = " ".join(f"word{i} and" for i in range(60))
 JUNK = {
@@ -16,12 +15,6 @@ JUNK = {
 }
 
 
-@pytest.fixture(scope="module")
-def spark():
-    s = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").getOrCreate()
-    yield s
-
-
 def test_outcome_of_each_measure(spark):
     hidden = f"<head><title>x</title></head><script>{'$$$' * 99}</script><!-- {'### ' * 99} --><p>{PROSE}</p>"
     pages = {"prose": PROSE, "hidden": hidden, "one link": f"{PROSE}<a href='/'>home", "short": "a b", "none": None, "empty": "<p></p>", **JUNK}
@@ -31,9 +24,10 @@ def test_outcome_of_each_measure(spark):
     }
 
 
-def test_hosts_are_judged_by_their_pages(spark, tmp_path):
+def test_hosts_are_judged_by_their_pages(spark):
     hosts = {"www.oil-spills.example.com": PROSE, "alphabets.example.com": PROSE, "casino.example.com": PROSE, "quiet.example.com": JUNK["symbols"]}
     rows = [(i, f"http://{host}/{i}", html) for host, html in hosts.items() for i in range(60)]
-    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
-    verdicts = {(r["host"], r["verdict"]) for r in url_verdicts(spark, str(tmp_path)).collect()}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    outcomes = with_page_outcomes(pages).select(url_host(F.col("url")).alias("host"), "bad")
+    verdicts = {(r["host"], r["verdict"]) for r in judge_urls(pages, outcomes, {}).collect()}
     assert verdicts == {(h, "block" if h.startswith("quiet") else "allow") for h in hosts}

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 from civicflow.llm.benchmark_leaks import add_benchmark_leaks
-from civicflow.llm.personal_data import add_personal_spans, redact_personal_data
+from civicflow.llm.personal_data import Finder, add_personal_spans, redact_personal_data
 from civicflow.llm.pieces import PieceCodec, add_pieces
 from civicflow.llm.quality import add_quality, main_script
 from pyspark.sql import functions as F
@@ -136,3 +137,10 @@ def test_pieces_equal_the_library_and_decode(documents, vocabulary):
     rows = add_pieces(documents([*ODD, "▁"]), path).collect()
     assert {r["text"]: r["round_trip"] for r in rows}["▁"] is False
     assert all(r["round_trip"] and r["n_pieces"] == len(r["piece_ids"]) for r in rows if r["text"] != "▁")
+
+
+def test_long_runs_of_digits_take_no_longer_than_other_text():
+    text = "7" * 1_000_000 + ".1.2.3 and 10.0.0.1.5"
+    before = time.process_time()
+    assert [s for s in Finder().spans(text) if s[0] == "ip"] == [("ip", 1_000_011, 1_000_019)]
+    assert time.process_time() - before < 5
