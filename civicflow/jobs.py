@@ -415,16 +415,16 @@ def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incident_row_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Current incidents breaking a validation rule, with the rules named.
-    Failing rows are also written to ``quarantine_dir`` (a fresh folder under
-    the shared directory by default)."""
+    """Current incidents breaking a validation rule, with the rules named.  All
+    are written to ``quarantine_dir`` (a fresh folder under the shared directory
+    by default), those that fail apart from those that pass."""
     from civicflow.operators import validation as vd
     from civicflow.session import run_dir
 
     i = Inputs(spark, base_dir)
     keys = ue.state_code_keys(i.state_codes)
-    vd.quarantine_split(i.current, keys, quarantine_dir or run_dir(spark, "quarantine"))
-    return vd.incident_row_validation(i.current, keys)
+    failed, _ = vd.quarantine_split(i.current, keys, quarantine_dir or run_dir(spark, "quarantine"))
+    return vd.broken_rules(failed)
 
 
 # ---------------------------------------------------------------- history

@@ -1,8 +1,8 @@
 """Row-level validation of current incidents with a quarantine split.
 
 Each rule is a boolean expression; a row's ``failed_rules`` lists the names
-of the rules it breaks, in rule order.  Failing rows are written aside with
-their rule names and passing rows continue to the production load.
+of the rules it breaks, in rule order.  Failing rows are set aside with their
+rule names and passing rows continue to the production load.
 """
 
 from __future__ import annotations
@@ -43,18 +43,21 @@ def with_failed_rules(current: DataFrame, state_keys: DataFrame) -> DataFrame:
     ).drop("_known")
 
 
+def broken_rules(tagged: DataFrame) -> DataFrame:
+    """``id, failed_rules`` of the incidents that break a rule."""
+    return tagged.filter(F.size("failed_rules") > 0).select("id", "failed_rules")
+
+
 def incident_row_validation(current: DataFrame, state_keys: DataFrame) -> DataFrame:
     """``id, failed_rules`` of every current incident breaking a rule."""
-    return (
-        with_failed_rules(current, state_keys)
-        .filter(F.size("failed_rules") > 0)
-        .select("id", "failed_rules")
-    )
-
-
-def quarantine_split(current: DataFrame, state_keys: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Writes failing incidents with their rule names to ``quarantine_dir``
-    (replacing it) and returns the passing incidents."""
-    tagged = with_failed_rules(current, state_keys)
-    write_table(tagged.filter(F.size("failed_rules") > 0), quarantine_dir)
-    return tagged.filter(F.size("failed_rules") == 0).drop("failed_rules")
+    return broken_rules(with_failed_rules(current, state_keys))
+
+
+def quarantine_split(current: DataFrame, state_keys: DataFrame, target_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Writes the current incidents with the rules they break, in one pass, and
+    returns those set aside and those that passed, for the production load.
+    The two lie in folders of their own, so reading one skips the other."""
+    tagged = with_failed_rules(current, state_keys).withColumn("passed", F.size("failed_rules") == 0)
+    write_table(tagged, target_dir, partition_by=["passed"])
+    written = current.sparkSession.read.schema(tagged.schema).parquet(target_dir)
+    return written.filter("not passed").drop("passed"), written.filter("passed").drop("passed", "failed_rules")

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date, utc_date
 from civicflow.operators.incidents import latest_per_key
-from civicflow.plans.upsert import merge_changes, read_current_table, state_counts
+from civicflow.plans.upsert import merge_changes, read_counts, read_current_table, start_counting
 from civicflow.sources.files import path_exists
 
 
@@ -61,9 +61,17 @@ def incidents_stream_upsert(spark: SparkSession, landing_dir: str, schema: T.Str
 
 def incidents_stream_state_counts(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,
                                   checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current incidents per delivered state after the landed feed."""
+    """Current incidents per delivered state after the landed feed.  Each
+    trigger adds to the table's counts what it changed in them, so they are
+    right after every trigger."""
+    start_counting(spark, table_dir)
     run_current_upsert_stream(spark, landing_dir, schema, table_dir, checkpoint_dir, max_files_per_trigger)
-    return state_counts(spark, table_dir)
+    return counts_by_state(read_counts(spark, table_dir))
+
+
+def counts_by_state(counts: DataFrame) -> DataFrame:
+    by_state = counts.groupBy(F.col("state_id").alias("state")).agg(F.sum("incidents").alias("incidents"))
+    return by_state.filter("incidents != 0")
 
 
 WEEKLY_SCHEMA = T.StructType(
@@ -104,26 +112,30 @@ def run_weekly_counts_stream(
     result_dir: str,
     checkpoint_dir: str,
     delay: str = "28 days",
-    state_partitions: int | None = None,
+    state_partitions: int = 1,
 ) -> None:
     """Runs the watermarked weekly counts, one trigger per landed file
     (deliveries are landed one file each, oldest first).  Each trigger's
     updated counts are written under its batch id, replacing any earlier
-    attempt of the same batch.  ``state_partitions`` sizes the state store
-    in an isolated session (fixed at the first run of a checkpoint)."""
-    session = spark
-    if state_partitions:
-        session = spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    attempt of the same batch.
+
+    The session of the stream has settings of its own.  With one stateful step
+    allowed at a time, Spark drops late rows by the watermark of all earlier
+    deliveries; otherwise the latest one would not count yet.  Batches without
+    data, which would only clear old state sooner, are left out.
+    ``state_partitions`` sizes the state store and is fixed at the first run of
+    a checkpoint.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "UTC")
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    session.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     feed = feed_stream(session, landing_dir, schema, max_files_per_trigger=1)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
-        )
+        counted = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1)
+        counted.write.mode("overwrite").parquet(f"{result_dir.rstrip('/')}/batch_id={batch_id}")
 
     query = (
         weekly_counts_query(feed, delay)
@@ -143,105 +155,3 @@ def weekly_counts_result(spark: SparkSession, result_dir: str) -> DataFrame:
         return spark.createDataFrame([], WEEKLY_SCHEMA).drop("batch_id")
     updates = spark.read.schema(WEEKLY_SCHEMA).parquet(result_dir)
     return latest_per_key(updates, ["state", "week_start"], [F.col("batch_id").desc()]).drop("batch_id")
-
-
-
-# ---------------------------------------------------------------- catch-up mode
-#
-# Replaying years of deliveries one trigger each is slow, so the catch-up
-# job applies the same rule to many deliveries per trigger: the watermark of
-# each delivery is computed from the latest counted event of all earlier
-# deliveries (earlier triggers via the stored maxima, earlier deliveries of
-# the same trigger via a running maximum).  Its state lives in tables
-# partitioned by batch id; a replayed batch overwrites its own partitions and
-# reads only those of earlier batches, so replays change nothing.
-
-SEEN_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("batch_id", T.LongType())])
-FIRST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("state", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
-        T.StructField("day", T.IntegerType()),
-    ]
-)
-MAX_SCHEMA = T.StructType([T.StructField("max_day", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-DELTA_SCHEMA = WEEKLY_SCHEMA
-
-
-def _earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
-
-
-def weekly_counts_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, delay_days: int = 28
-) -> None:
-    """Applies one micro-batch of deliveries to the catch-up state.
-
-    The batch is read once: its first versions are written to the batch's
-    ``seen`` partition, and everything else is derived from that copy.
-    """
-    from pyspark.sql import Window
-
-    state_dir = state_dir.rstrip("/")
-    day = F.unix_date(strict_date("date"))
-    rows = batch.select("id", "state", "loaded_at", day.alias("day"))
-    first = latest_per_key(rows, ["id"], [F.col("loaded_at").asc()])
-    seen = _earlier(spark, f"{state_dir}/seen", SEEN_SCHEMA, batch_id).select("id")
-    seen_path = f"{state_dir}/seen/batch_id={batch_id}"
-    first.join(seen, "id", "left_anti").write.mode("overwrite").parquet(seen_path)
-    fresh = spark.read.schema(FIRST_SCHEMA).parquet(seen_path).filter(F.col("day").isNotNull())
-
-    prior = _earlier(spark, f"{state_dir}/max", MAX_SCHEMA, batch_id).agg(F.max("max_day")).first()[0]
-    per_delivery = fresh.groupBy("loaded_at").agg(F.max("day").alias("dmax"))
-    before = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_delivery.withColumn("m", F.max("dmax").over(before))
-    if prior is not None:
-        marks = marks.withColumn("m", F.greatest(F.coalesce("m", F.lit(prior)), F.lit(prior)))
-    marks = marks.select("loaded_at", (F.col("m") - delay_days).alias("watermark"), "dmax")
-    week = F.col("day") - (F.dayofweek(F.date_from_unix_date("day")) + 5) % 7
-    kept = fresh.join(marks.drop("dmax"), "loaded_at").filter(
-        F.col("watermark").isNull() | (week + 7 > F.col("watermark"))
-    )
-    deltas = kept.groupBy("state", F.date_from_unix_date(week).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("incidents")
-    )
-    deltas.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/deltas/batch_id={batch_id}")
-    marks.agg(F.max("dmax").cast("int").alias("max_day")).write.mode("overwrite").parquet(
-        f"{state_dir}/max/batch_id={batch_id}"
-    )
-
-
-def run_weekly_counts_catchup(
-    spark: SparkSession,
-    landing_dir: str,
-    schema: T.StructType,
-    state_dir: str,
-    checkpoint_dir: str,
-    max_files_per_trigger: int | None = None,
-    delay_days: int = 28,
-) -> DataFrame:
-    """Consumes the landed deliveries available now with the catch-up rule
-    and returns the weekly counts."""
-    query = (
-        feed_stream(spark, landing_dir, schema, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda b, i: weekly_counts_batch(spark, b, i, state_dir, delay_days))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return weekly_catchup_result(spark, state_dir)
-
-
-def weekly_catchup_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = f"{state_dir.rstrip('/')}/deltas"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id")
-    return (
-        spark.read.schema(DELTA_SCHEMA).parquet(path)
-        .groupBy("state", "week_start")
-        .agg(F.sum("incidents").alias("incidents"))
-    )

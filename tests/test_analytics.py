@@ -158,9 +158,9 @@ def test_row_validation_names_rules_in_order(spark, scratch):
     cur = current_incidents(raw)
     got = {r["id"]: r["failed_rules"] for r in vd.incident_row_validation(cur, keys).collect()}
     assert got == {1: ["date_invalid", "state_unknown", "age_out_of_range", "agency_ids_malformed", "coordinates_missing"]}
-    passing = vd.quarantine_split(cur, keys, scratch)
-    assert [r["id"] for r in passing.collect()] == [2]
-    assert [r["id"] for r in spark.read.parquet(scratch).collect()] == [1]
+    failed, passing = vd.quarantine_split(cur, keys, scratch)
+    assert [r["id"] for r in passing.collect()] == [2] and passing.columns == cur.columns
+    assert {r["id"]: r["failed_rules"] for r in failed.collect()} == got
 
 
 def test_versions_name_changed_columns(spark):

@@ -1,14 +1,16 @@
-"""Streaming jobs: restarts from the checkpoint, and the catch-up weekly
-counts agree with Spark's own watermarked window aggregation."""
+"""Streaming jobs: restarts from the checkpoint, and results after each
+trigger against plain readings of the rules."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators.incidents import current_incidents
+from civicflow.plans import upsert
 from civicflow.streaming import incidents as si
 from civicflow.streaming import unemployment as su
 from tests import builders as b
@@ -70,21 +72,38 @@ def brute_force_weekly(rows, delay_days=28):
     return dict(counts)
 
 
-def test_catchup_matches_the_rule_and_native_keeps_more(spark, scratch):
+def test_weekly_counts_drop_late_rows_also_after_a_restart(spark, scratch):
     raw = weekly_rows(spark)
-    expected = brute_force_weekly(raw.collect())
-    landing3 = os.path.join(scratch, "landing3")
-    land(spark, raw, landing3, deliveries_per_file=3)
-    catch = si.run_weekly_counts_catchup(spark, landing3, raw.schema, f"{scratch}/state", f"{scratch}/ck2", 2)
-    caught = {(r["state"], r["week_start"]): r["incidents"] for r in catch.collect()}
-    assert caught == expected
-    # Spark's own watermark filters late rows with the previous trigger's
-    # watermark, so it drops a subset of what the rule drops.
+    landing, later = os.path.join(scratch, "landing"), os.path.join(scratch, "later")
+    land(spark, raw, landing)
+    os.makedirs(later)
+    for file in sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))[4:]:
+        os.rename(os.path.join(landing, file), os.path.join(later, file))
+    si.run_weekly_counts_stream(spark, landing, raw.schema, f"{scratch}/weeks", f"{scratch}/checkpoint")
+    for file in os.listdir(later):
+        os.rename(os.path.join(later, file), os.path.join(landing, file))
+    si.run_weekly_counts_stream(spark, landing, raw.schema, f"{scratch}/weeks", f"{scratch}/checkpoint")
+    got = {(r["state"], r["week_start"]): r["incidents"] for r in si.weekly_counts_result(spark, f"{scratch}/weeks").collect()}
+    assert got == brute_force_weekly(raw.collect())
+
+
+def test_state_counts_are_right_after_every_trigger(spark, scratch):
+    raw = weekly_rows(spark, 4)
     landing = os.path.join(scratch, "landing")
     land(spark, raw, landing)
-    si.run_weekly_counts_stream(spark, landing, raw.schema, f"{scratch}/native", f"{scratch}/ck1", state_partitions=2)
-    native = {(r["state"], r["week_start"]): r["incidents"] for r in si.weekly_counts_result(spark, f"{scratch}/native").collect()}
-    assert all(native.get(k, 0) >= v for k, v in expected.items())
+    seen, merge = [], si.merge_changes
+
+    def merged(session, rows, table):
+        merge(session, rows, table)
+        seen.append({r["state"]: r["incidents"] for r in si.counts_by_state(upsert.read_counts(spark, table)).collect()})
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(si, "merge_changes", merged)
+        si.incidents_stream_state_counts(spark, landing, raw.schema, f"{scratch}/table", f"{scratch}/checkpoint", 1)
+    loads = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    for load, counts in zip(loads, seen, strict=True):
+        current = current_incidents(raw.filter(F.col("loaded_at") <= load))
+        assert counts == {r["state"]: r["count"] for r in current.groupBy("state").count().collect()}
 
 
 def test_upsert_stream_survives_restart(spark, scratch):
@@ -106,7 +125,7 @@ def test_upsert_stream_survives_restart(spark, scratch):
     assert out.count() == expected.count()
     got = {r["id"]: r["race"] for r in out.collect()}
     assert got[1] == "B"
-    counts = {r["state"]: r["incidents"] for r in si.state_counts(spark, f"{scratch}/t").collect()}
+    counts = {r["state"]: r["incidents"] for r in upsert.state_counts(spark, f"{scratch}/t").collect()}
     want = {r["state"]: r["count"] for r in expected.groupBy("state").count().collect()}
     assert counts == want
 
