@@ -60,4 +60,5 @@ def quarantine_split(current: DataFrame, state_keys: DataFrame, target_dir: str)
     tagged = with_failed_rules(current, state_keys).withColumn("passed", F.size("failed_rules") == 0)
     write_table(tagged, target_dir, partition_by=["passed"])
     written = current.sparkSession.read.schema(tagged.schema).parquet(target_dir)
-    return written.filter("not passed").drop("passed"), written.filter("passed").drop("passed", "failed_rules")
+    columns = current.columns
+    return written.filter("not passed").select(*columns, "failed_rules"), written.filter("passed").select(*columns)
