@@ -6,7 +6,9 @@ costs no more than the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.benchmark_leaks import add_benchmark_leaks
@@ -18,11 +20,24 @@ from civicflow.llm.queries import read, tokenizer_file
 from civicflow.session import run_dir
 
 VOCABULARY = "piece_bpe_32k.model"
+# Columns that the stages read; letters, digits and other characters of words.
+READ = ("doc_id", "text", "lang")
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+LEAKED_WORDS = 10
+
+
+def passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column | str) -> DataFrame:
+    """Rows of ``docs`` that meet a condition on the columns that ``judge``
+    adds.  All columns come back as they were, also those with such a name."""
+    names = {c: c if c in READ else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    judged = judge(docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items())))
+    return judged.filter(condition).select(*(F.col(name).alias(c) for c, name in names.items()))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return add_quality(docs, tokenizer_file(VOCABULARY)).filter("kept").select(docs.columns)
+    """Documents that the quality rules keep.  Null and empty texts go; each row
+    is judged alone, so repeated rows stay or go together."""
+    return passing(docs, lambda rows: add_quality(rows, tokenizer_file(VOCABULARY)), "kept")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +56,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    return add_benchmark_leaks(docs, read(spark, sf_dir, "benchmark")).filter(F.size("hit_words") == 0).select(docs.columns)
+    """Documents without ten consecutive words of a benchmark item.  Items of
+    fewer words, like a name or "true or false", stand in many clean documents
+    and prove nothing.  Null and empty texts stay."""
+    items = read(spark, sf_dir, "benchmark").filter(F.regexp_count("text", F.lit(WORD)) >= LEAKED_WORDS)
+    return passing(docs, lambda rows: add_benchmark_leaks(rows, items), F.size("hit_words") == 0)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
