@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.storage import open_store
 from civicflow.session import run_dir
+from civicflow.sources.store import open_store
 
 BLOCK_ROWS, BLOCK_ANCHORS = 8192, 256
 # Rows scored in full before the threshold is looked at again; it doubles.

@@ -1,21 +1,9 @@
-"""Files that tasks write and read themselves, in any store pyarrow knows."""
+"""Names of files that tasks write themselves."""
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyarrow import fs
-
-
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    if re.match("file:/+", uri):
-        return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
-    if "://" not in uri:
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri)
-
 
 def new_file(folder: str, stem: str, suffix: str) -> str:
     """A name no other attempt of the same task uses.  Only the manifest of a

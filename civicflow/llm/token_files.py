@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.blocks import text_slices
-from civicflow.llm.storage import new_file, open_store
+from civicflow.llm.storage import new_file
 from civicflow.llm.word_cache import WordCache
+from civicflow.sources.store import open_store
 
 MAGIC = b"TOKDAC01"
 BITS = 512
