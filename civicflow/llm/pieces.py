@@ -16,6 +16,7 @@ lacks become byte pieces.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -29,6 +30,13 @@ MARK = "▁"
 CACHED_PAIRS = 300_000
 
 
+def check_scores(scores: Iterable[float]) -> None:
+    """Refuses a model whose scores aren't merge ranks, which are whole numbers.
+    A unigram model's are log probabilities, and its best path is another."""
+    if any(score != int(score) for score in scores):
+        raise ValueError("the model is not a byte-pair model")
+
+
 class PieceCodec:
     """Encodes to and decodes from the ids of a byte-pair SentencePiece model
     whose pieces hold space marks only in front."""
@@ -46,6 +54,7 @@ class PieceCodec:
         self.ids = {names[i]: i for i in plain}
         self.names = names
         self.scores = {names[i]: model.get_score(i) for i in plain}
+        check_scores(self.scores.values())
         if any(MARK in name.lstrip(MARK) for name in self.ids):
             raise ValueError("the model has pieces that reach across words")
         # Lengths of the pieces of three characters and more, by their last three.

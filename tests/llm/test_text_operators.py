@@ -3,14 +3,20 @@ of the same rules.  All texts are made up for the tests."""
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 import time
 from collections import Counter
 
-from civicflow.llm.benchmark_leaks import add_benchmark_leaks
+import numpy as np
+import pyarrow as pa
+import pytest
+from civicflow.llm import benchmark_leaks
+from civicflow.llm.benchmark_leaks import add_benchmark_leaks, build_patterns, find_leaks
+from civicflow.llm.blocks import Slice, text_slices
 from civicflow.llm.personal_data import Finder, add_personal_spans, redact_personal_data
-from civicflow.llm.pieces import PieceCodec, add_pieces
+from civicflow.llm.pieces import PieceCodec, add_pieces, check_scores
 from civicflow.llm.quality import add_quality, main_script
 from pyspark.sql import functions as F
 
@@ -85,6 +91,49 @@ def test_leaks_equal_plain_search(spark, documents):
     assert (empty["n_words"], empty["hit_words"]) == (2, [])
 
 
+def made_slice(texts: list[str]) -> Slice:
+    return next(text_slices(pa.record_batch({"text": texts}), "text", 1 << 30))
+
+
+def test_leaks_are_confirmed_where_hashes_are_equal(monkeypatch):
+    # Only two hashes for all words, so most strings share a bucket.
+    plain = benchmark_leaks.hash_ranges
+    monkeypatch.setattr(benchmark_leaks, "hash_ranges", lambda *a: plain(*a) & np.uint64(1))
+    rng = random.Random(6)
+    items = [[rng.choice("abcd") for _ in range(n)] for n in (2, 4, 12, 12, 40)]
+    tables = build_patterns([(str(i), " ".join(x).encode()) for i, x in enumerate(items)])
+    texts = [[rng.choice("abcd") for _ in range(30)] for _ in range(50)] + [["d", *items[3], "a"]]
+    _, _, found = find_leaks(made_slice([" ".join(x) for x in texts]), tables)
+    for words, names in zip(texts, found):
+        line = " ".join(words)
+        assert names == {str(i) for i, x in enumerate(items) for s in range(max(1, len(x) - 9)) if " ".join(x[s : s + 10]) in line}
+    assert "3" in found[-1]
+
+
+def test_leak_tables_take_a_few_times_the_benchmark():
+    rng = random.Random(8)
+    words = shuffled("etaoinsr", 5000, 9, 9)
+    items = [(str(i), " ".join(rng.choices(words, k=80)).encode()) for i in range(4000)]
+    assert len(pickle.dumps(build_patterns(items), 5)) < 10 * sum(len(text) for _, text in items)
+
+
+def test_good_prose_is_kept(documents, vocabulary):
+    # Plain sentences written for the test; none repeats.
+    prose = (
+        "The harbour town wakes early in summer. Fishing boats return before seven, and their crews carry crates of "
+        "herring up the stone steps to the market hall. A baker opens the shutters of her shop while two children wait "
+        "outside with coins for warm rolls. By noon the square is full of visitors who came by train from the city. "
+        "They ask about the lighthouse, buy postcards, and walk along the old wall until the evening wind turns cold."
+    )
+    assert add_quality(documents([prose]), vocabulary("piece_bpe_32k.model")).first()["kept"]
+
+
+def test_only_byte_pair_models_are_taken():
+    check_scores([0.0, -1.0, -2.0])
+    with pytest.raises(ValueError):
+        check_scores([-2.31, -3.7, -9.02])
+
+
 def test_quality_measures_equal_plain_counts(documents, vocabulary):
     rng = random.Random(7)
     texts = [*ODD, *("".join(rng.choice(["ab", "c#", "é", " ", " ", "\n", "\t", "ab c"]) for _ in range(rng.randint(0, 400))) for _ in range(200))]
