@@ -410,8 +410,9 @@ def check_duplicate_victims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
-    return qa.quality_gate(i.production(), i.current)
+    from civicflow.plans import loads
+
+    return loads.quality_gate(spark, base_dir)
 
 
 def incident_row_validation(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
