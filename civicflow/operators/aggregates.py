@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.recode import census_race_notebook, incident_race_multi
 from civicflow.functions.text import plain_int, strict_date
 from civicflow.operators.conform import leaf_rows
+from civicflow.operators.positions import with_positions
 
 MAIN_AGENCY_TYPES = ("local_police", "sheriff", "state_police", "federal")
 VALUE_COUNT_COLUMNS = ("mental_illness", "armed_with", "flee", "race_source")
@@ -146,12 +147,9 @@ def top_agencies(agencies: DataFrame, k: int = 10) -> DataFrame:
 def agency_name_search(agencies: DataFrame, text: str) -> DataFrame:
     """Agencies whose name contains ``text`` (case-sensitive), numbered by
     total deaths descending, NULL totals last, ties by id."""
-    w = Window.orderBy(F.col("total_shootings").desc_nulls_last(), F.col("id").asc())
-    return (
-        agencies.filter(F.col("name").contains(text))
-        .select("id", "name", "state", "total_shootings")
-        .withColumn("position", F.row_number().over(w).cast("int"))
-    )
+    found = agencies.filter(F.col("name").contains(text)).select("id", "name", "state", "total_shootings")
+    order = [F.col("total_shootings").desc_nulls_last(), F.col("id").asc()]
+    return with_positions(found, order).withColumn("position", F.col("position").cast("int"))
 
 
 def census_race_labels(census: DataFrame) -> DataFrame:

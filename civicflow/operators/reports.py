@@ -37,11 +37,11 @@ def county_rates(unemployment: DataFrame) -> DataFrame:
 def incidents_by_dimension(incidents: DataFrame, unemployment: DataFrame) -> DataFrame:
     """Production incident counts by (state, city), by race label and by
     whole-percent unemployment band of the incident's own county, computed
-    from one scan: each incident emits one row per dimension."""
+    from one scan.  Incidents are counted by place and race first; only these
+    counts are joined with the rates and emit one row per dimension."""
     rates = county_rates(unemployment).select("state_id", "county", "unemployment_rate")
-    inc = incidents.select("state_id", "county", "city", "race").join(
-        rates, ["state_id", "county"], "left"
-    )
+    counted = incidents.groupBy("state_id", "county", "city", "race").agg(F.count(F.lit(1)).alias("n"))
+    inc = counted.join(rates, ["state_id", "county"], "left")
     null = F.lit(None).cast("string")
     dims = F.array(
         F.struct(F.lit("city").alias("dimension"), F.col("state_id").alias("state_id"), F.col("city").alias("value")),
@@ -53,9 +53,9 @@ def incidents_by_dimension(incidents: DataFrame, unemployment: DataFrame) -> Dat
         ),
     )
     return (
-        inc.select(F.inline(dims))
+        inc.select("n", F.inline(dims))
         .groupBy("dimension", "state_id", "value")
-        .agg(F.count(F.lit(1)).alias("incidents"))
+        .agg(F.sum("n").alias("incidents"))
     )
 
 
@@ -66,22 +66,27 @@ def _level(n_dims: int):
 
 def incident_rollup(incidents: DataFrame) -> DataFrame:
     """Incident counts with subtotals down state, county and city.  ``level``
-    tells subtotal rows from NULL data values."""
+    tells subtotal rows from NULL data values.  Cities are counted first, so
+    subtotals add up counts and not incidents."""
+    cities = incidents.groupBy("state_id", "county", "city").agg(F.count(F.lit(1)).alias("n"))
     return (
-        incidents.rollup("state_id", "county", "city")
-        .agg(F.count(F.lit(1)).alias("incidents"), _level(3).alias("level"))
+        cities.rollup("state_id", "county", "city")
+        .agg(F.sum("n").alias("incidents"), _level(3).alias("level"))
         .select("state_id", "county", "city", "level", "incidents")
     )
 
 
 def mental_health_by_area(incidents: DataFrame) -> DataFrame:
     """Incidents and mental-illness-related incidents by county, with state
-    subtotals (level 1) and a grand total (level 2)."""
+    subtotals (level 1) and a grand total (level 2), added up from counties."""
+    counties = incidents.groupBy("state_id", "county").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("mental_illness")).alias("ill")
+    )
     return (
-        incidents.rollup("state_id", "county")
+        counties.rollup("state_id", "county")
         .agg(
-            F.count(F.lit(1)).alias("incidents"),
-            F.count_if(F.col("mental_illness")).alias("mental_health_incidents"),
+            F.sum("n").alias("incidents"),
+            F.sum("ill").alias("mental_health_incidents"),
             _level(2).alias("level"),
         )
         .select("state_id", "county", "level", "incidents", "mental_health_incidents")
@@ -226,10 +231,9 @@ def unmatched_incident_cities(current: DataFrame, cities: DataFrame) -> DataFram
     with a flag telling whether a trimmed, case-folded match exists."""
     exact = cities.select(F.col("state_id").alias("state"), "city").distinct()
     unmatched = (
-        current.select("state", "city")
-        .join(exact, ["state", "city"], "left_anti")
-        .groupBy("state", "city")
+        current.groupBy("state", "city")
         .agg(F.count(F.lit(1)).alias("incidents"))
+        .join(exact, ["state", "city"], "left_anti")
     )
     norm = (
         cities.select("state_id", F.explode(F.array("city", "city_ascii")).alias("c"))

@@ -10,6 +10,7 @@ from civicflow.operators import conform as cf
 from civicflow.operators import joins as jn
 from civicflow.operators import reports as rp
 from civicflow.operators.incidents import current_incidents
+from civicflow.operators.positions import with_positions
 from civicflow.sources import unemployment as ue
 from tests import builders as b
 
@@ -180,3 +181,12 @@ def test_unmatched_cities_normalized_flag(spark):
     cities = b.cities(spark, [{"city": "Elm", "county_name": "Oak"}])
     got = {r["city"]: r["normalized_match"] for r in rp.unmatched_incident_cities(current_incidents(raw), cities).collect()}
     assert got == {"ELM ": True, "Nowhere": False, None: False}
+
+
+def test_positions_number_rows_across_tasks(spark):
+    rows = [(i, None if i % 11 == 0 else i * 7919 % 50) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id bigint, score bigint").repartition(7)
+    found = with_positions(df, [F.col("score").desc_nulls_last(), F.col("id")]).collect()
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
+    assert {r["position"]: (r["id"], r["score"]) for r in found} == dict(enumerate(expected, 1))
+    assert with_positions(df.limit(0), [F.col("id")]).count() == 0
