@@ -47,7 +47,7 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     own, which is written with them to stay the same whenever they are read.
     """
     folder = run_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
     classes = near_duplicate_classes(rows, key="_row").select(F.col("doc_id").alias("_row"), "class_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
