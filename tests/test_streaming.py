@@ -152,3 +152,14 @@ def test_unemployment_stream_replaces_state_rows(spark, scratch):
     got = su.unemployment_stream_latest(spark, landing, codes, f"{scratch}/t", f"{scratch}/ck", 1).collect()
     assert [(r["state_id"], r["county"], r["unemployment_count"], r["unemployment_rate"]) for r in got] == [
         ("AA", "Oak", 7, 2.3)]
+
+
+def test_weekly_counts_checkpoint_only_what_a_trigger_changed(spark, scratch):
+    raw = weekly_rows(spark, 4)
+    landing = os.path.join(scratch, "landing")
+    land(spark, raw, landing)
+    si.run_weekly_counts_stream(spark, landing, raw.schema, f"{scratch}/weeks", f"{scratch}/checkpoint", state_partitions=2)
+    got = {(r["state"], r["week_start"]): r["incidents"] for r in si.weekly_counts_result(spark, f"{scratch}/weeks").collect()}
+    assert got == brute_force_weekly(raw.collect())
+    kept = [f for _, _, files in os.walk(f"{scratch}/checkpoint/state") for f in files]
+    assert any(f.endswith(".changelog") for f in kept)
