@@ -4,6 +4,7 @@ trigger against plain readings of the rules."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -163,3 +164,17 @@ def test_weekly_counts_checkpoint_only_what_a_trigger_changed(spark, scratch):
     assert got == brute_force_weekly(raw.collect())
     kept = [f for _, _, files in os.walk(f"{scratch}/checkpoint/state") for f in files]
     assert any(f.endswith(".changelog") for f in kept)
+
+
+def test_later_merges_keep_rows_as_delivered(spark, scratch):
+    first, second, third = (dt.datetime(2020, 1, day) for day in (6, 13, 20))
+    table = f"{scratch}/table"
+    # The first set is the larger one, so the second isn't gathered with it.
+    upsert.merge_changes(spark, b.shootings(spark, [{"id": i, "loaded_at": first, "state": "AA", "name": hashlib.sha256(str(i).encode()).hexdigest()} for i in range(4000)]), table)
+    upsert.start_counting(spark, table)
+    upsert.merge_changes(spark, b.shootings(spark, [{"id": 1, "loaded_at": t, "state": s} for t, s in ((third, "CC"), (second, "BB"))]), table)
+    _, newest = upsert.read_manifest(spark, table)[1]["sets"]
+    assert spark.read.parquet(f"{table}/sets/{newest}").count() == 2
+    want = {"AA": 3999, "CC": 1}
+    assert {r["state"]: r["incidents"] for r in upsert.state_counts(spark, table).collect()} == want
+    assert {r["state"]: r["incidents"] for r in si.counts_by_state(upsert.read_counts(spark, table)).collect()} == want
