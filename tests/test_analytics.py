@@ -208,3 +208,10 @@ def test_json_records_and_views(spark, scratch):
     files.register_views(spark, {"county_records": back})
     got = spark.sql("SELECT count(*) AS n FROM county_records WHERE AreaName LIKE '% County'").first()["n"]
     assert got == 1
+
+
+def test_clusters_look_only_at_incidents_with_several_agencies(spark, data_dir, monkeypatch):
+    seen, bridge = [], jobs.jn.incident_agency_bridge
+    monkeypatch.setattr(jobs.jn, "incident_agency_bridge", lambda current, agencies: seen.append(current) or bridge(current, agencies))
+    jobs.agency_clusters(spark, os.path.join(data_dir, "sf0.001"))
+    assert seen and all(";" in r["agency_ids"] for (current,) in [seen] for r in current.select("agency_ids").collect())
