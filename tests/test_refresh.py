@@ -157,3 +157,10 @@ def test_weekly_refresh_publishes_all_tables_or_none(spark, scratch, monkeypatch
     assert_same_rows(production_table(spark, target, "unemployment").toPandas(), wanted.toPandas())
     assert all(r[2:] == (0, 0) for r in run(second, responses).values())
     assert run(second, responses, force_static=True)["cities"] == ("replaced", 0, 0, 1)
+
+
+def test_changes_exchange_digests_and_not_whole_rows(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, None)], "id int, name string")
+    row_changes(rows, rows).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("digest_1" in line and "name" not in line for line in exchanges)
