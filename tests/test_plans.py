@@ -105,6 +105,22 @@ def test_upsert_grouping_and_replay_do_not_matter(spark, scratch):
     assert len(expected) == 3
 
 
+def test_only_rows_of_repeated_ids_are_exchanged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "FEW_BYTES", 0)
+    monkeypatch.setattr(upsert, "COMPACT_SHARE", 100)
+    ids = list(range(300, 0, -1))
+    first = [*({"id": i, "loaded_at": b.WEEK1, "race": "W"} for i in ids), {"id": 7, "loaded_at": b.WEEK2, "race": "B"}]
+    upsert.merge_changes(spark, b.shootings(spark, first).coalesce(1), scratch)
+    stored = [r["id"] for r in upsert.read_current_table(spark, scratch).collect()]
+    assert [i for i in stored if i != 7] == [i for i in ids if i != 7]  # in delivered order, so never exchanged
+    later = [{"id": i, "loaded_at": t, "race": "A"} for i, t in ((7, b.WEEK1), (8, b.WEEK2), (301, b.WEEK2), (301, b.WEEK2))]
+    upsert.merge_changes(spark, b.shootings(spark, later), scratch)
+    want = [(i, {7: "B", 8: "A", 301: "A"}.get(i, "W")) for i in range(1, 302)]
+    for _ in range(2):
+        assert sorted((r["id"], r["race"]) for r in upsert.read_current_table(spark, scratch).collect()) == want
+        upsert.compact(spark, scratch)
+
+
 def test_upsert_resumes_after_recorded_progress(spark, scratch):
     raw = b.shootings(spark, [{"id": 1, "race": "W", "loaded_at": b.WEEK1}, {"id": 1, "race": "B", "loaded_at": b.WEEK2}])
     upsert.apply_deliveries(spark, raw.filter(F.col("loaded_at") == b.WEEK1), scratch)
