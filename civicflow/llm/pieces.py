@@ -4,7 +4,8 @@ The distinct words of a batch, each with its space marks in front, are sorted,
 which puts them in the order of a depth-first walk through their trie.  The
 forward table of a word holds the last piece of the best path to each of its
 positions; the next word keeps the table up to where the two words part and
-goes on from there.
+goes on from there.  An Aho-Corasick automaton of the pieces tells which of them
+end at a position.
 
 A byte-pair vocabulary allows a piece after another only if merging their
 joint text leaves the two apart.  With these transitions exactly one path
@@ -18,6 +19,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import pairwise
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,7 @@ from civicflow.llm.word_cache import WordCache
 
 MARK = "▁"
 CACHED_PAIRS = 300_000
+CACHED_STEPS = 300_000
 
 
 def check_scores(scores: Iterable[float]) -> None:
@@ -57,70 +61,85 @@ class PieceCodec:
         check_scores(self.scores.values())
         if any(MARK in name.lstrip(MARK) for name in self.ids):
             raise ValueError("the model has pieces that reach across words")
-        # Lengths of the pieces of three characters and more, by their last three.
-        sizes: dict[str, set[int]] = {}
-        for name in self.ids:
-            if len(name) > 2:
-                sizes.setdefault(name[-3:], set()).add(len(name))
-        self.sizes = {tail: (*sorted(x, reverse=True), 2, 1) for tail, x in sizes.items()}
+        self.begun = {name[:end] for name in self.ids for end in range(1, len(name) + 1)}
+        self.steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         self.raw = [b""] * size
         for i in plain:
             self.raw[i] = names[i].replace(MARK, " ").encode()
         for i in range(256):
             self.raw[self.bytes_from + i] = bytes([i])
         self.words = WordCache(self.encode_words)
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}  # by left * size + right
         self.units = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+").findall
 
     def _merged(self, text: str) -> list[str]:
         """Pieces of a short text by merging its best pair until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda i: self.scores.get(parts[i] + parts[i + 1], -np.inf))
-            if parts[best] + parts[best + 1] not in self.scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -np.inf) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > -np.inf:
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], -np.inf)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        known = self.apart.get((left, right))
-        if known is None:
-            if len(self.apart) >= CACHED_PAIRS:
-                self.apart.clear()
-            a, b = self.names[left], self.names[right]
-            known = self.apart[left, right] = self._merged(a + b) == [a, b]
+        if len(self.apart) >= CACHED_PAIRS:
+            self.apart.clear()
+        a, b = self.names[left], self.names[right]
+        known = self.apart[left * len(self.names) + right] = self._merged(a + b) == [a, b]
         return known
 
+    def _step(self, text: str) -> tuple[str, list[tuple[int, int]]]:
+        """The longest end of the text that a piece begins with, and the pieces
+        that the text ends in, longest first, with their lengths."""
+        if len(self.steps) >= CACHED_STEPS:
+            self.steps.clear()
+        state = next((text[i:] for i in range(len(text)) if text[i:] in self.begun), "")
+        ends = ((self.ids.get(state[i:]), len(state) - i) for i in range(len(state)))
+        found = self.steps[text] = state, [(piece, size) for piece, size in ends if piece is not None]
+        return found
+
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word, as little-endian 32-bit integers."""
         out, before = {}, ""
-        last = [(-1, 0)]  # per position: the piece that ends there, and its start; -1 for none or bytes
-        ids, sizes, short, apart = self.ids, self.sizes, (2, 1), self._stay_apart
+        # Per position: the piece that ends there (-1 for none or bytes), its start, and the automaton's state.
+        last, starts, states = [-1], [0], [""]
+        step, apart, size_of_model = self.steps.get, self.apart.get, len(self.names)
         for word in sorted(words):
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for size in sizes.get(word[max(0, end - 3) : end], short):
-                    start = end - size
-                    piece = ids.get(word[start:end]) if start >= 0 else None
-                    if piece is not None:
-                        left = last[start][0]
-                        if left < 0 or apart(left, piece):
-                            last.append((piece, start))
-                            break
+            del last[shared + 1 :], starts[shared + 1 :], states[shared + 1 :]
+            state = states[shared]
+            for end, letter in enumerate(word[shared:], shared + 1):
+                text = state + letter
+                state, pieces = step(text) or self._step(text)
+                for piece, size in pieces:
+                    left = last[end - size]
+                    if left >= 0:
+                        known = apart(left * size_of_model + piece)
+                        if not (self._stay_apart(left, piece) if known is None else known):
+                            continue
+                    last.append(piece)
+                    starts.append(end - size)
+                    break
                 else:
-                    last.append((-1, end - 1))
+                    last.append(-1)
+                    starts.append(end - 1)
+                states.append(state)
             path, at = [], len(word)
             while at:
-                piece, start = last[at]
+                piece, start = last[at], starts[at]
                 if piece >= 0:
                     path.append(piece)
                 else:
                     path += [self.bytes_from + b for b in reversed(word[start:at].encode())]
                 at = start
-            out[word] = np.array(path[::-1], "<i4").tobytes()
+            out[word] = pack(f"<{len(path)}i", *reversed(path))
             before = word
         return out
 
