@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from civicflow.jobs import dashboard_dataset
 from civicflow.operators.conform import conform_incidents
 from civicflow.operators.counts import COUNTS_SCHEMA, count_all, dashboard_counts
 from civicflow.operators.incidents import current_incidents
@@ -105,3 +106,35 @@ def test_dataset_keeps_each_incident_once(spark, scratch):
         3: (None, None, None, None, None, [], []),
         4: ("1", "Oak", 50, 5, 1.5, [], []),
     }
+
+
+def test_dataset_picks_current_incidents_once(spark, scratch, monkeypatch):
+    tables = {
+        "shootings": b.shootings(spark, [
+            {"id": 1, "county": None, "city": None, "latitude": 10.0, "longitude": 20.0, "agency_ids": "9"},
+            {"id": 1, "county": "Oak", "agency_ids": "9;9", "loaded_at": b.WEEK2},
+            {"id": 2, "county": None, "city": None, "latitude": 10.0, "longitude": 20.0},
+            {"id": 3, "state": None, "date": None},
+            {"id": 3, "state": None, "date": None},
+        ]),
+        "agencies": b.agencies(spark, [{"id": 9, "name": "Nine"}]),
+        "us_cities": b.cities(spark, [{"city": "Elm", "county_name": "Oak", "county_fips": "1"}]),
+        "census_segments": b.census(spark, [{}]),
+        "unemployment_responses": b.responses(spark, [{"body": "{}"}]),
+        "state_codes": b.state_codes(spark, "'AA'"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{scratch}/in/{name}.parquet")
+    feeds = []
+
+    def write(spark, rows, target_dir):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        plans = [leaves.apply(i) for i in range(leaves.size())]
+        feeds.extend(x.nodeName() for x in plans if "agency_ids" in x.output().mkString(" "))
+        return write_dashboard(spark, rows, target_dir)
+
+    monkeypatch.setattr("civicflow.plans.dashboard.write_dashboard", write)
+    got = {r["id"]: (r["county_fips"], r["agency_names"]) for r in dashboard_dataset(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert got == {1: ("1", ["Nine"]), 2: ("1", []), 3: (None, [])}
+    assert feeds and all(name.startswith("InMemory") for name in feeds)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
