incidents_stream_upsert: gather change sets once per backlog

Symptom: incidents_stream_upsert reads the rows of early micro-batches again and again while it works through a backlog.
Evidence: Whenever later change sets reached half the size of the first, the whole table was read three times and rewritten; with three micro-batches that happened after the second and again after the third.
Fix: The stream gathers change sets after its last micro-batch; tables that keep counts are still gathered in between, as each of their merges reads the table. Ids that occur again are dealt out before their bits are set, so a larger gathering holds no bits for every bucket in each task.
Effect: at 1 GB of input CPU 1518 -> 1110 s, shuffle 0.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.88 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7539 -> 5833 s, shuffle 3.87 -> 3.47 GB, spill 17.37 -> 17.05 GB, read 24.89 -> 23.51 GB, longest task 50 -> 42 s, peak JVM execution memory of a task 906 -> 1074 MB; with hot keys, at 1 GB of input CPU 1638 -> 1320 s, shuffle 0.60 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.88 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -7,7 +7,8 @@ are sorted out when sets are gathered or read, so a merge moves no row between
 tasks.  Sets are never changed, so a run that stops before it publishes leaves
 the table as it was.  Readers take per id the version with the latest ``loaded_at``.  Sets
 are gathered in one (:func:`compact`) whenever the later ones have reached half
-the size of the first.  Applying a delivery twice, or deliveries in any grouping
+the size of the first; a caller with several merges at hand can leave that until
+after the last (:func:`gather_changes`).  Applying a delivery twice, or deliveries in any grouping
 of consecutive weeks, gives the same table.
 
 The table can keep incident counts, see :func:`start_counting`.  A merge then
@@ -53,8 +54,9 @@ def _newest(rows: DataFrame) -> DataFrame:
     a bit just move some rows more."""
     slot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS)) + 1
     bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
-    again = rows.groupBy("id").count().filter("count > 1")
-    marks = again.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    again = rows.groupBy("id").count().filter("count > 1").select(bucket.alias("bucket"), position.alias("position"))
+    # Dealt out before bits are set, as otherwise each task makes bits for all buckets.
+    marks = again.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits"))
     joined = rows.withColumns({"bucket": bucket, "position": position}).join(F.broadcast(marks), "bucket", "left")
     byte = "cast(conv(hex(substring(bits, cast(position div 8 as int) + 1, 1)), 16, 10) as int)"
     marked = F.expr(f"coalesce(getbit({byte}, cast(position % 8 as int)) = 1, false)")
@@ -113,10 +115,13 @@ def _to_stored(rows: DataFrame) -> DataFrame:
     return rows.select(*cols, text.alias("date_text"))
 
 
-def merge_changes(spark: SparkSession, changes: DataFrame, table_dir: str, applied: datetime | None = None) -> None:
+def merge_changes(
+    spark: SparkSession, changes: DataFrame, table_dir: str, applied: datetime | None = None, gather: bool = True
+) -> None:
     """Adds incident rows (as delivered, or typed) to the table as one change
     set.  An older delivery never replaces a newer version.  ``applied`` is
-    recorded as the last applied delivery."""
+    recorded as the last applied delivery.  Without ``gather``, sets are left as
+    they are, for :func:`gather_changes` after the last of several merges."""
     number, manifest = read_manifest(spark, table_dir)
     name, table_dir = uuid.uuid4().hex, table_dir.rstrip("/")
     rows = _to_stored(changes)
@@ -134,8 +139,15 @@ def merge_changes(spark: SparkSession, changes: DataFrame, table_dir: str, appli
     if applied is not None:
         manifest["last_loaded_at"] = applied.isoformat()
     publish_manifest(spark, table_dir, number, manifest)
-    first, *later = (folder_bytes(spark, f"{table_dir}/sets/{name}") for name in manifest["sets"])
-    if sum(later) > COMPACT_SHARE * first:
+    if gather:
+        gather_changes(spark, table_dir)
+
+
+def gather_changes(spark: SparkSession, table_dir: str) -> None:
+    """Gathers the change sets if the later ones have become large."""
+    sets = read_manifest(spark, table_dir)[1].get("sets", [])
+    sizes = [folder_bytes(spark, f"{table_dir.rstrip('/')}/sets/{name}") for name in sets]
+    if sum(sizes[1:]) > COMPACT_SHARE * sum(sizes[:1]):
         compact(spark, table_dir)
 
 
@@ -154,6 +166,10 @@ def compact(spark: SparkSession, table_dir: str) -> None:
     publish_manifest(spark, table_dir, number, manifest)
 
 
+def keeps_counts(spark: SparkSession, table_dir: str) -> bool:
+    return "counts" in read_manifest(spark, table_dir)[1]
+
+
 def start_counting(spark: SparkSession, table_dir: str) -> None:
     """Counts the table's incidents once; from then on every merge keeps the
     counts up to date.  Does nothing if they are kept already."""

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from civicflow.functions.text import strict_date, utc_date
 from civicflow.operators.incidents import latest_per_key
-from civicflow.plans.upsert import merge_changes, read_counts, read_current_table, start_counting
+from civicflow.plans.upsert import gather_changes, keeps_counts, merge_changes, read_counts, read_current_table, start_counting
 from civicflow.sources.files import path_exists
 
 
@@ -36,11 +36,16 @@ def run_current_upsert_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consumes every landed delivery available now, merging each
-    micro-batch by id into the current-incidents table.  Call again to resume from the checkpoint."""
+    micro-batch by id into the current-incidents table.  Call again to resume from the checkpoint.
+
+    Change sets are gathered once all micro-batches are merged, so a backlog is
+    rewritten once and not again with every few of them.  Only a table that keeps
+    counts is gathered in between, as each merge reads it."""
     cols = [f.name for f in schema.fields]
+    options = {} if keeps_counts(spark, table_dir) else {"gather": False}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(spark, batch.select(*cols), table_dir)
+        merge_changes(spark, batch.select(*cols), table_dir, **options)
 
     query = (
         feed_stream(spark, landing_dir, schema, max_files_per_trigger)
@@ -50,6 +55,7 @@ def run_current_upsert_stream(
         .start()
     )
     query.awaitTermination()
+    gather_changes(spark, table_dir)
 
 
 def incidents_stream_upsert(spark: SparkSession, landing_dir: str, schema: T.StructType, table_dir: str,

@@ -131,6 +131,31 @@ def test_upsert_stream_survives_restart(spark, scratch):
     assert counts == want
 
 
+def test_upsert_stream_gathers_a_backlog_once(spark, scratch, monkeypatch):
+    raw = weekly_rows(spark, 5)
+    raw = raw.unionByName(raw)  # every row comes twice
+    landing, table = os.path.join(scratch, "landing"), f"{scratch}/table"
+    land(spark, raw, landing)
+    run = lambda: si.incidents_stream_upsert(spark, landing, raw.schema, table, f"{scratch}/checkpoint", 1)
+    want = sorted((r["id"], r["loaded_at"], r["race"]) for r in current_incidents(raw).collect())
+
+    with monkeypatch.context() as patch:
+        patch.setattr(si, "gather_changes", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            run()
+    assert len(os.listdir(f"{table}/sets")) == len(upsert.read_manifest(spark, table)[1]["sets"]) == 5
+    assert sorted((r["id"], r["loaded_at"], r["race"]) for r in upsert.read_current_table(spark, table).collect()) == want
+    assert sorted((r["id"], r["loaded_at"], r["race"]) for r in run().collect()) == want
+    assert len(os.listdir(f"{table}/sets")) == 6
+    assert len(upsert.read_manifest(spark, table)[1]["sets"]) == 1
+
+
+def test_upsert_stream_without_deliveries_leaves_an_empty_table(spark, scratch):
+    schema = weekly_rows(spark, 1).schema
+    os.makedirs(f"{scratch}/landing")
+    assert si.incidents_stream_upsert(spark, f"{scratch}/landing", schema, f"{scratch}/table", f"{scratch}/checkpoint").count() == 0
+
+
 def test_unemployment_stream_replaces_state_rows(spark, scratch):
     one = '{"CountyList":[{"AreaName":"Elm County","AreaType":"04","UnEmpCount":"5","UnEmpRate":"6.45"}]}'
     two = '{"CountyList":[{"AreaName":"Oak County","AreaType":"04","UnEmpCount":"7","UnEmpRate":"2.25"}]}'
